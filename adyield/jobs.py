@@ -21,8 +21,10 @@ from adyield.config import RunParams
 from adyield.functions.columns import format_eur as eur
 from adyield.functions.columns import format_number_de as num
 from adyield.operators import alerts, metrics, quality, report, staging
+from adyield.plans import refresh
 from adyield.plans.build import ReportBuild, build_report
-from adyield.session import run_params
+from adyield.plans.refresh import publish_build_views, stage_and_keep
+from adyield.session import run_params, table_location
 from adyield.sources import tables
 
 DEFAULT_RUN = RunParams(
@@ -34,6 +36,10 @@ DEFAULT_RUN = RunParams(
 )
 
 
+#: Stored table that receives the alert messages, one partition per run day.
+OUTBOX_TABLE = "alert_outbox"
+
+
 def params(spark: SparkSession) -> RunParams:
     """The run parameters: ``DEFAULT_RUN`` with session overrides."""
     return run_params(spark, DEFAULT_RUN)
@@ -310,3 +316,57 @@ def source_freshness_by_load_time(spark: SparkSession, source_dir: str) -> DataF
         p.warn_after_seconds,
         p.error_after_seconds,
     )
+
+
+# Stored tables and whole runs
+
+
+def _locations(spark: SparkSession) -> tuple[str, str]:
+    p = params(spark)
+    return table_location(spark, p.report_table), table_location(spark, OUTBOX_TABLE)
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expose staged and intermediate relations as views; returns each view's row count."""
+    p = params(spark)
+    build = stage_and_keep(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), p)
+    names = publish_build_views(build)
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("view"), "n_rows") for n in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly build: stage, check, build and (if the checks allow) store the report."""
+    report_location, _ = _locations(spark)
+    result = refresh.refresh_report(
+        spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), params(spark), report_location
+    )
+    return result.report
+
+
+def daily_roas_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The morning job over a report freshly stored from these tables.
+
+    The report is stored without the refresh's checks so the alert always has a table to
+    read; ``checked_daily_refresh`` is the gated run.
+    """
+    p = params(spark)
+    report_location, outbox_location = _locations(spark)
+    refresh.store_report(_build(spark, source_dir).report, report_location)
+    return refresh.daily_roas_alert(spark, p, report_location, outbox_location)
+
+
+def checked_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness gate, build, checks; publish report and alert only if nothing failed."""
+    report_location, outbox_location = _locations(spark)
+    return refresh.checked_daily_refresh(
+        spark,
+        _raw_orders(spark, source_dir),
+        _raw_insights(spark, source_dir),
+        params(spark),
+        report_location,
+        outbox_location,
+    )

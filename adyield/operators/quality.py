@@ -168,23 +168,13 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def quality_summary(staged_orders: DataFrame, staged_insights: DataFrame, report: DataFrame) -> DataFrame:
-    """One row for each of the nine checks: (relation, check, severity, failures, status).
-
-    Unique checks count distinct repeated values or tuples, not-null checks count NULL rows,
-    range checks count rows below 0, and the spend-without-orders check counts its rows.
-    Only spend-without-orders has severity warn; all others are errors. Row-level counts of
-    a relation come from one aggregation pass.
-    """
+def staging_checks(staged_orders: DataFrame, staged_insights: DataFrame) -> DataFrame:
+    """The six checks on staged data: (relation, check, severity, failures)."""
     order_counts = staged_orders.agg(
         F.count_if(F.col("order_id").isNull()).alias("null_id"),
         F.count_if(F.col("order_value_eur").isNull()).alias("null_value"),
         F.count_if(F.col("order_value_eur") < 0).alias("negative_value"),
     )
-    report_counts = report.agg(
-        F.count_if(F.col("report_date").isNull()).alias("null_date"),
-        F.count_if((F.col("meta_spend_eur") > 0) & (F.col("orders") == 0)).alias("spend_no_orders"),
-    )
     parts = [
         _summary_rows(
             _count(check_unique(staged_orders, "order_id"), "n"),
@@ -206,21 +196,51 @@ def quality_summary(staged_orders: DataFrame, staged_insights: DataFrame, report
             staged_insights.agg(F.count_if(F.col("spend_eur") < 0).alias("n")),
             [("staged_ad_insights", "min_spend_eur", ERROR, "n")],
         ),
-        _summary_rows(
-            _count(check_unique(report, "report_date"), "n"),
-            [("report", "unique_report_date", ERROR, "n")],
-        ),
-        _summary_rows(
-            report_counts,
-            [
-                ("report", "not_null_report_date", ERROR, "null_date"),
-                ("report", "spend_without_orders", WARN, "spend_no_orders"),
-            ],
-        ),
     ]
-    summary = parts[0]
-    for part in parts[1:]:
-        summary = summary.unionByName(part)
-    return summary.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.col("severity"))
+    return _union(parts)
+
+
+def report_checks(report: DataFrame) -> DataFrame:
+    """The three checks on the report: (relation, check, severity, failures)."""
+    counts = report.agg(
+        F.count_if(F.col("report_date").isNull()).alias("null_date"),
+        F.count_if((F.col("meta_spend_eur") > 0) & (F.col("orders") == 0)).alias("spend_no_orders"),
     )
+    return _union(
+        [
+            _summary_rows(
+                _count(check_unique(report, "report_date"), "n"),
+                [("report", "unique_report_date", ERROR, "n")],
+            ),
+            _summary_rows(
+                counts,
+                [
+                    ("report", "not_null_report_date", ERROR, "null_date"),
+                    ("report", "spend_without_orders", WARN, "spend_no_orders"),
+                ],
+            ),
+        ]
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def with_status(checks: DataFrame) -> DataFrame:
+    """Status per check: pass without failures, otherwise the check's severity."""
+    return checks.withColumn("status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.col("severity")))
+
+
+def quality_summary(staged_orders: DataFrame, staged_insights: DataFrame, report: DataFrame) -> DataFrame:
+    """One row for each of the nine checks: (relation, check, severity, failures, status).
+
+    Unique checks count distinct repeated values or tuples, not-null checks count NULL rows,
+    range checks count rows below 0, and the spend-without-orders check counts its rows.
+    Only spend-without-orders has severity warn; all others are errors. Row-level counts of
+    a relation come from one aggregation pass.
+    """
+    return with_status(_union([staging_checks(staged_orders, staged_insights), report_checks(report)]))

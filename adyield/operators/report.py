@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adyield.functions.columns import MONEY, safe_ratio
 
@@ -31,6 +32,27 @@ REPORT_COLUMNS = (
     "orders_without_customer",
 )
 
+_MONEY_T = T.DecimalType(18, 2)
+_RATIO_T = T.DecimalType(38, 9)
+#: Schema of the stored report.
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("meta_spend_eur", _MONEY_T),
+        T.StructField("revenue_eur", _MONEY_T),
+        T.StructField("orders", T.LongType()),
+        T.StructField("new_customers", T.LongType()),
+        T.StructField("blended_roas", _RATIO_T),
+        T.StructField("blended_cac_eur", _RATIO_T),
+        T.StructField("blended_roas_7d", _RATIO_T),
+        T.StructField("blended_cac_7d_eur", _RATIO_T),
+        T.StructField("clicks", T.LongType()),
+        T.StructField("impressions", T.LongType()),
+        T.StructField("orders_with_discount", T.LongType()),
+        T.StructField("orders_without_customer", T.LongType()),
+    ]
+)
+
 #: The eight daily measures and their types; zero fill restores these types.
 MEASURES = (
     ("meta_spend_eur", MONEY),
