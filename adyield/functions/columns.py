@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 #: Ratios such as ROAS and CAC: the exact quotient rounded to 9 places.
 RATIO = "decimal(38,9)"
-#: Load ids are Unix seconds as text with a fraction of varying length; this type holds
-#: them exactly, so versions compare as numbers and never as text.
-LOAD_NUMBER = "decimal(38,18)"
+#: Load ids are Unix seconds as text with a fraction of varying length (the loader writes
+#: microseconds). This type holds ten integer digits and eight fraction digits exactly, so
+#: versions compare as numbers, never as text; with precision 18 Spark keeps it in a long,
+#: which keeps the per-key maximum cheap. A longer fraction is rounded half up to 8 places.
+LOAD_NUMBER = "decimal(18,8)"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
 # Leading or trailing Unicode white space (tab and no-break space included).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -41,12 +44,21 @@ def load_timestamp(c: Column) -> Column:
     return epoch_seconds_to_utc(F.round(load_number(c), 0).cast("long"))
 
 
+def utc_micros(ts_utc: Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp read as UTC."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_utc)
+
+
 def local_date(ts_utc: Column, tz: str) -> Column:
     """Business day of a zone-less UTC timestamp in ``tz``, daylight saving applied.
 
-    The three-argument ``convert_timezone`` does not depend on the session time zone.
+    Works on raw epoch microseconds: ``from_utc_timestamp`` adds the zone's offset at that
+    instant and the day is the floor of the shifted microseconds. Nothing here depends on the
+    session time zone, and it avoids the per-row calendar objects of ``convert_timezone``,
+    which made the business day the costliest column of order staging.
     """
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), ts_utc))
+    shifted = F.from_utc_timestamp(F.timestamp_micros(utc_micros(ts_utc)), tz)
+    return F.date_from_unix_date(F.floor(F.unix_micros(shifted) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def to_money(c: Column) -> Column:

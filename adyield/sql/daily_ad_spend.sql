@@ -7,7 +7,7 @@ staged_insight_rows AS (
         CAST(round(CAST(spend AS DECIMAL(38,9)), 2) AS DECIMAL(18,2)) AS spend_eur,
         impressions,
         clicks,
-        CAST(_dlt_load_id AS DECIMAL(38,18)) AS load_number
+        CAST(_dlt_load_id AS DECIMAL(18,8)) AS load_number
     FROM ad_insights
 ),
 staged_insights AS (

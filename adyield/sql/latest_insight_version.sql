@@ -3,7 +3,7 @@ SELECT "date", campaign_id, campaign_name, account_id, spend, impressions, click
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY "date", campaign_id
-        ORDER BY CAST(_dlt_load_id AS DECIMAL(38,18)) DESC, campaign_name DESC NULLS LAST, account_id DESC NULLS LAST,
+        ORDER BY CAST(_dlt_load_id AS DECIMAL(18,8)) DESC, campaign_name DESC NULLS LAST, account_id DESC NULLS LAST,
                  spend DESC NULLS LAST, impressions DESC NULLS LAST, clicks DESC NULLS LAST, reach DESC NULLS LAST,
                  _dlt_load_id DESC NULLS LAST, _dlt_id DESC NULLS LAST
     ) AS rn

@@ -3,7 +3,7 @@ SELECT order_id, customer_id, created_at, total_price, discount_code, source_nam
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY order_id
-        ORDER BY CAST(_dlt_load_id AS DECIMAL(38,18)) DESC, customer_id DESC NULLS LAST, created_at DESC NULLS LAST,
+        ORDER BY CAST(_dlt_load_id AS DECIMAL(18,8)) DESC, customer_id DESC NULLS LAST, created_at DESC NULLS LAST,
                  total_price DESC NULLS LAST, discount_code DESC NULLS LAST, source_name DESC NULLS LAST,
                  note DESC NULLS LAST, _dlt_load_id DESC NULLS LAST, _dlt_id DESC NULLS LAST
     ) AS rn

@@ -10,7 +10,7 @@ SELECT
         ELSE 'pass'
     END AS status
 FROM (
-    SELECT max(make_timestamp(CAST(round(CAST(_dlt_load_id AS DECIMAL(38,18)), 0) AS BIGINT) * 1000000)) AS max_loaded_at
+    SELECT max(make_timestamp(CAST(round(CAST(_dlt_load_id AS DECIMAL(18,8)), 0) AS BIGINT) * 1000000)) AS max_loaded_at
     FROM shop_orders
 )
 UNION ALL
@@ -25,6 +25,6 @@ SELECT
         ELSE 'pass'
     END AS status
 FROM (
-    SELECT max(make_timestamp(CAST(round(CAST(_dlt_load_id AS DECIMAL(38,18)), 0) AS BIGINT) * 1000000)) AS max_loaded_at
+    SELECT max(make_timestamp(CAST(round(CAST(_dlt_load_id AS DECIMAL(18,8)), 0) AS BIGINT) * 1000000)) AS max_loaded_at
     FROM ad_insights
 )
