@@ -13,15 +13,17 @@ freshness at 2026-07-02 05:45 UTC and keeps an alert history from 2024-12-29 to
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.config import RunParams
+from adyield.config import INSIGHTS_SOURCE, ORDERS_SOURCE, RunParams
 from adyield.functions.columns import format_eur as eur
 from adyield.functions.columns import format_number_de as num
 from adyield.operators import alerts, metrics, quality, report, staging
-from adyield.plans import refresh
+from adyield.plans import incremental, refresh
 from adyield.plans.build import ReportBuild, build_report
 from adyield.plans.refresh import publish_build_views, stage_and_keep
 from adyield.session import run_params, table_location
@@ -370,3 +372,56 @@ def checked_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         report_location,
         outbox_location,
     )
+
+
+# Incremental jobs
+
+#: Packages merged per commit when a job catches up on a long history.
+CATCH_UP_PACKAGES_PER_COMMIT = 128
+#: The stored report of ``incremental_report_refresh`` first covers packages below this load
+#: number (2026-01-01 00:00 UTC), then takes in all later ones.
+INCREMENTAL_SPLIT = 1767225600
+
+
+def _state(spark: SparkSession, kind: str, source_dir: str) -> incremental.IncrementalStore:
+    """Stored state of one kind of job for one source folder, so inputs never mix."""
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return incremental.IncrementalStore(table_location(spark, f"{kind}_{digest}"))
+
+
+def upsert_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every order load package into the stored staged orders; returns the table."""
+    st = _state(spark, "upsert_orders", source_dir)
+    p = params(spark)
+    incremental.upsert_packages(
+        spark,
+        st,
+        _raw_orders(spark, source_dir),
+        ORDERS_SOURCE,
+        lambda rows: incremental.merge_orders(spark, st, rows, p.tz),
+        CATCH_UP_PACKAGES_PER_COMMIT,
+    )
+    return incremental.read_staged_orders(spark, st)
+
+
+def upsert_staged_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge every ad-figure load package into the stored staged insights; returns the table."""
+    st = _state(spark, "upsert_insights", source_dir)
+    incremental.upsert_packages(
+        spark,
+        st,
+        _raw_insights(spark, source_dir),
+        INSIGHTS_SOURCE,
+        lambda rows: incremental.merge_insights(spark, st, rows),
+        CATCH_UP_PACKAGES_PER_COMMIT,
+    )
+    return incremental.read_staged_insights(spark, st)
+
+
+def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the stored report from older packages, then refresh it with the newer ones."""
+    st = _state(spark, "incremental", source_dir)
+    p = params(spark)
+    raw_orders, raw_insights = _raw_orders(spark, source_dir), _raw_insights(spark, source_dir)
+    incremental.refresh_incremental(spark, st, raw_orders, raw_insights, p, below=INCREMENTAL_SPLIT)
+    return incremental.refresh_incremental(spark, st, raw_orders, raw_insights, p)
