@@ -26,8 +26,9 @@ from adyield.operators import alerts, metrics, quality, report, staging
 from adyield.plans import incremental, refresh
 from adyield.plans.build import ReportBuild, build_report
 from adyield.plans.refresh import publish_build_views, stage_and_keep
-from adyield.session import run_params, table_location
+from adyield.session import checkpoint_dir, run_params, table_location
 from adyield.sources import tables
+from adyield.streaming import staged as streams
 
 DEFAULT_RUN = RunParams(
     start_date=dt.date(2025, 1, 1),
@@ -425,3 +426,42 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFram
     raw_orders, raw_insights = _raw_orders(spark, source_dir), _raw_insights(spark, source_dir)
     incremental.refresh_incremental(spark, st, raw_orders, raw_insights, p, below=INCREMENTAL_SPLIT)
     return incremental.refresh_incremental(spark, st, raw_orders, raw_insights, p)
+
+
+# Streaming jobs
+
+
+def _stream_checkpoint(spark: SparkSession, kind: str, source_dir: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_dir(spark), f"{kind}_{digest}")
+
+
+def _raw_stream(spark: SparkSession, source_dir: str, table: str, columns) -> DataFrame:
+    return streams.raw_stream(spark, source_dir, columns, file_pattern=f"{table}.parquet")
+
+
+def stream_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw orders into the stored staged orders; returns the table once caught up."""
+    st = _state(spark, "stream_orders", source_dir)
+    orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
+    streams.stream_staged_orders(spark, st, orders, params(spark).tz, _stream_checkpoint(spark, "stream_orders", source_dir))
+    return incremental.read_staged_orders(spark, st)
+
+
+def stream_staged_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the raw ad figures into the stored staged insights; returns the table once caught up."""
+    st = _state(spark, "stream_insights", source_dir)
+    insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
+    streams.stream_staged_insights(spark, st, insights, _stream_checkpoint(spark, "stream_insights", source_dir))
+    return incremental.read_staged_insights(spark, st)
+
+
+def stream_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both raw tables into the stored report; returns the report once caught up."""
+    st = _state(spark, "stream_report", source_dir)
+    orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
+    insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
+    streams.stream_daily_report(
+        spark, st, orders, insights, params(spark), _stream_checkpoint(spark, "stream_report", source_dir)
+    )
+    return spark.read.parquet(st.report)
