@@ -73,9 +73,14 @@ def _spine(spark: SparkSession) -> DataFrame:
     return report.date_spine(spark, p.start_date, p.resolved_as_of())
 
 
+def _bounds(spark: SparkSession):
+    p = params(spark)
+    return report.calendar_bounds(p.start_date, p.resolved_as_of())
+
+
 def _filled(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _build(spark, source_dir)
-    return report.zero_fill(report.report_days(_spine(spark), b.daily_spend, b.daily_orders))
+    return report.zero_fill(report.report_days(_spine(spark), b.daily_spend, b.daily_orders, _bounds(spark)))
 
 
 def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,11 +176,11 @@ def daily_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spine_join_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return report.spine_join_spend(_spine(spark), daily_ad_spend(spark, source_dir))
+    return report.spine_join_spend(_spine(spark), daily_ad_spend(spark, source_dir), _bounds(spark))
 
 
 def spine_join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return report.spine_join_orders(_spine(spark), daily_orders(spark, source_dir))
+    return report.spine_join_orders(_spine(spark), daily_orders(spark, source_dir), _bounds(spark))
 
 
 def zero_fill(spark: SparkSession, source_dir: str) -> DataFrame:

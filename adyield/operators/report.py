@@ -78,17 +78,34 @@ def date_spine(spark: SparkSession, start_date: dt.date, as_of: dt.date) -> Data
     )
 
 
-def spine_join_spend(spine: DataFrame, daily_spend: DataFrame) -> DataFrame:
+def calendar_bounds(start_date: dt.date, as_of: dt.date) -> tuple[dt.date, dt.date]:
+    """First and last report day: ``start_date`` through the day before ``as_of``."""
+    return start_date, as_of - dt.timedelta(days=1)
+
+
+def _calendar_side(daily: DataFrame, day_col: str, bounds: tuple[dt.date, dt.date]) -> DataFrame:
+    """A day-grain table cut to the report's days, ready to broadcast.
+
+    After the cut it holds at most one row per report day, a bound set by the run's
+    parameters and not by the data volume, so broadcasting it is safe at any scale. The cut
+    is a plain filter on the day, which Catalyst pushes below the daily aggregation.
+    """
+    first, last = bounds
+    cut = daily.where(F.col(day_col).between(F.lit(first), F.lit(last)))
+    return F.broadcast(cut.withColumnRenamed(day_col, "report_date"))
+
+
+def spine_join_spend(spine: DataFrame, daily_spend: DataFrame, bounds: tuple[dt.date, dt.date]) -> DataFrame:
     """The calendar with each day's summed ad figures; NULL where a day has none."""
-    spend = F.broadcast(daily_spend.withColumnRenamed("spend_date", "report_date"))
+    spend = _calendar_side(daily_spend, "spend_date", bounds)
     return spine.join(spend, "report_date", "left").select(
         "report_date", "spend_eur", "impressions", "clicks"
     )
 
 
-def spine_join_orders(spine: DataFrame, daily_orders: DataFrame) -> DataFrame:
+def spine_join_orders(spine: DataFrame, daily_orders: DataFrame, bounds: tuple[dt.date, dt.date]) -> DataFrame:
     """The calendar with each day's order measures; NULL where a day has no orders."""
-    orders = F.broadcast(daily_orders.withColumnRenamed("order_date", "report_date"))
+    orders = _calendar_side(daily_orders, "order_date", bounds)
     return spine.join(orders, "report_date", "left").select(
         "report_date",
         "orders",
@@ -99,11 +116,12 @@ def spine_join_orders(spine: DataFrame, daily_orders: DataFrame) -> DataFrame:
     )
 
 
-def report_days(spine: DataFrame, daily_spend: DataFrame, daily_orders: DataFrame) -> DataFrame:
+def report_days(
+    spine: DataFrame, daily_spend: DataFrame, daily_orders: DataFrame, bounds: tuple[dt.date, dt.date]
+) -> DataFrame:
     """The calendar with both the spend and the order side attached (before zero fill)."""
-    spend = spine_join_spend(spine, daily_spend).withColumnRenamed("spend_eur", "meta_spend_eur")
-    orders = F.broadcast(daily_orders.withColumnRenamed("order_date", "report_date"))
-    return spend.join(orders, "report_date", "left")
+    spend = spine_join_spend(spine, daily_spend, bounds).withColumnRenamed("spend_eur", "meta_spend_eur")
+    return spend.join(_calendar_side(daily_orders, "order_date", bounds), "report_date", "left")
 
 
 def zero_fill(days: DataFrame) -> DataFrame:
@@ -197,7 +215,8 @@ def report_from_daily(
 ) -> DataFrame:
     """The report from the two day-grain tables; used by full and incremental builds."""
     spine = date_spine(spark, start_date, as_of)
-    return report_from_filled(zero_fill(report_days(spine, daily_spend, daily_orders)), window_days)
+    bounds = calendar_bounds(start_date, as_of)
+    return report_from_filled(zero_fill(report_days(spine, daily_spend, daily_orders, bounds)), window_days)
 
 
 def report_by_date(report: DataFrame) -> DataFrame:

@@ -206,10 +206,15 @@ def _months(days: list) -> list:
     return sorted({d.replace(day=1) for d in days if d is not None})
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Group rows by month for writing; adaptive execution splits a large month into files."""
+    return df.hint("rebalance", MONTH)
+
+
 def _overwrite_partitions(df: DataFrame, location: str) -> None:
     """Replace exactly the month partitions present in ``df``; other months stay as they are."""
     (
-        df.repartition(MONTH)
+        _by_month(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
@@ -233,12 +238,20 @@ def merge_partitioned(
     rewrite are checkpointed first, since the write replaces files they are read from.
     """
     columns = [c for c in schema.fieldNames() if c != MONTH]
-    incoming = dedupe(rows.select(*columns))
+    incoming = dedupe(rows.select(*columns)).checkpoint(eager=True)
     current = store.read_table(spark, location, schema)
     if current is None:
         previous = _empty(spark, schema).select(*columns)
     else:
-        previous = current.select(*columns).join(incoming.select(*keys), list(keys), "left_semi")
+        # A narrow scan of keys and months finds where prior versions live; whole rows are
+        # then read only from those months. The month list is bounded by the calendar.
+        hit = current.select(*keys, MONTH).join(incoming.select(*keys), list(keys), "left_semi")
+        old_months = [r[0] for r in hit.select(MONTH).distinct().collect()]
+        previous = (
+            current.where(F.col(MONTH).isin(old_months))
+            .select(*columns)
+            .join(incoming.select(*keys), list(keys), "left_semi")
+        )
     previous = previous.checkpoint(eager=True)
     winners = dedupe(incoming.unionByName(previous)).select(*columns).checkpoint(eager=True)
     # Distinct days of the merged keys: bounded by the calendar, safe to collect.
@@ -350,7 +363,7 @@ def rebuild_derived(spark: SparkSession, st: IncrementalStore) -> None:
     """Recompute first orders and both day tables from the stored staged tables."""
     staged = read_staged_orders(spark, st)
     first = first_order_per_customer(staged).checkpoint(eager=True)
-    _with_month(first, "first_order_date").repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(
+    _by_month(_with_month(first, "first_order_date")).write.mode("overwrite").partitionBy(MONTH).parquet(
         st.first_orders
     )
     daily_orders(staged, first).coalesce(1).write.mode("overwrite").parquet(st.daily_orders)
