@@ -315,6 +315,15 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def incomplete_load_packages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose load package never completed, counted per source and load id."""
+    return quality.incomplete_load_packages(
+        scan_orders(spark, source_dir).select("_dlt_load_id"),
+        scan_ad_insights(spark, source_dir).select("_dlt_load_id"),
+        tables.read_load_packages(spark, source_dir),
+    )
+
+
 def source_freshness_by_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
     p = params(spark)
     return quality.source_freshness_by_load_time(

@@ -148,6 +148,26 @@ def source_freshness_by_load_time(
     )
 
 
+def incomplete_load_packages(raw_orders: DataFrame, raw_insights: DataFrame, packages: DataFrame) -> DataFrame:
+    """Load ids in the raw tables without a completed package: (source, load_id, n_rows).
+
+    The loader records a package only once it completes, so rows from any other load id
+    come from a load that failed part-way. Rows are counted per load id first (a few per day),
+    then matched against the completed packages.
+    """
+    completed = packages.where(F.col("status") == 0).select(
+        F.col("schema_name").alias("source"), F.col("load_id")
+    )
+    per_load = raw_orders.groupBy(F.col("_dlt_load_id").alias("load_id")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    ).withColumn("source", F.lit(ORDERS_SOURCE)).unionByName(
+        raw_insights.groupBy(F.col("_dlt_load_id").alias("load_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("source", F.lit(INSIGHTS_SOURCE))
+    )
+    return per_load.join(completed, ["source", "load_id"], "left_anti").select("source", "load_id", "n_rows")
+
+
 def _summary_rows(counts: DataFrame, checks: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Turn one row of counts into one row per check: (relation, check, severity, failures)."""
     rows = F.array(

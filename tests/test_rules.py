@@ -196,3 +196,14 @@ def test_checks_fire_on_broken_rows(spark):
     assert {r["order_id"]: r["n_records"] for r in quality.check_unique(raw, "order_id").collect()} == {"b": 2}
     ins = insights(spark, [(None, None, 1.0, 1, 1, "1.1"), (None, None, 2.0, 1, 1, "1.2")])
     assert quality.check_unique_combination(ins, ["date", "campaign_id"]).first()["n_records"] == 2
+
+
+def test_incomplete_load_packages(spark):
+    raw_orders = spark.createDataFrame([("1.1",), ("1.1",), ("2.1",), ("3.1",)], "_dlt_load_id string")
+    raw_insights = spark.createDataFrame([("1.1",), ("4.1",)], "_dlt_load_id string")
+    packages = spark.createDataFrame(
+        [("1.1", "shopify", 0), ("3.1", "shopify", 1), ("4.1", "meta_ads", 0)],
+        "load_id string, schema_name string, status bigint",
+    )
+    got = sorted(tuple(r) for r in quality.incomplete_load_packages(raw_orders, raw_insights, packages).collect())
+    assert got == [("meta_ads", "1.1", 1), ("shopify", "2.1", 1), ("shopify", "3.1", 1)]
