@@ -138,8 +138,7 @@ def first_order_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_with_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with their customer's first order day."""
-    staged = _staged_orders(spark, source_dir)
-    return metrics.orders_with_first_order(staged, metrics.first_order_per_customer(staged))
+    return metrics.orders_with_first_order(_staged_orders(spark, source_dir))
 
 
 def daily_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,10 +397,25 @@ CATCH_UP_PACKAGES_PER_COMMIT = 128
 INCREMENTAL_SPLIT = 1767225600
 
 
+#: Layout version of the stored incremental and streaming state.
+STATE_VERSION = "1"
+
+
+def _source_key(source_dir: str) -> str:
+    """Identity of a source folder for stored state: its path, and for a local folder the
+    names, sizes and modification times of its raw tables, so replaced inputs get new state."""
+    parts = [STATE_VERSION, os.path.abspath(source_dir)]
+    if os.path.isdir(source_dir):
+        for name in sorted(os.listdir(source_dir)):
+            if name.startswith((tables.ORDERS_TABLE, tables.INSIGHTS_TABLE)):
+                info = os.stat(os.path.join(source_dir, name))
+                parts.append(f"{name}:{info.st_size}:{int(info.st_mtime)}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
 def _state(spark: SparkSession, kind: str, source_dir: str) -> incremental.IncrementalStore:
     """Stored state of one kind of job for one source folder, so inputs never mix."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return incremental.IncrementalStore(table_location(spark, f"{kind}_{digest}"))
+    return incremental.IncrementalStore(table_location(spark, f"{kind}_{_source_key(source_dir)}"))
 
 
 def upsert_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,8 +460,7 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _stream_checkpoint(spark: SparkSession, kind: str, source_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), f"{kind}_{digest}")
+    return os.path.join(checkpoint_dir(spark), f"{kind}_{_source_key(source_dir)}")
 
 
 def _raw_stream(spark: SparkSession, source_dir: str, table: str, columns) -> DataFrame:

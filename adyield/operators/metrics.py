@@ -31,21 +31,40 @@ def first_order_per_customer(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_first_order(staged_orders: DataFrame, first_orders: DataFrame) -> DataFrame:
+#: How many of the busiest customers take the broadcast path in ``orders_with_first_order``.
+HOT_CUSTOMERS = 1000
+
+
+def orders_with_first_order(staged_orders: DataFrame, hot_customers: int = HOT_CUSTOMERS) -> DataFrame:
     """Staged orders with their customer's first order day; guests keep a NULL day.
 
-    Guests share the NULL key and could never match, so they bypass the join instead of
-    piling into one shuffle partition. A very active customer is split by adaptive skew-join
-    handling; the first-order side is one row per customer and is never forced to broadcast.
+    One aggregation per customer yields both the first order day and the customer's number
+    of orders. The ``hot_customers`` busiest customers (a list of bounded size) get their
+    first day through a broadcast join, so a single account holding a large share of all
+    orders never lands in one shuffle partition; all other orders use a shuffled join whose
+    customer side is already partitioned by the aggregation. Guests share the NULL key and
+    could never match, so they bypass the join altogether.
     """
     cols = ["order_id", "customer_id", "order_date", "order_value_eur", "discount_code"]
-    known = identified_orders(staged_orders).select(*cols).join(first_orders, "customer_id", "left")
+    known = identified_orders(staged_orders).select(*cols)
+    per_customer = known.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.count(F.lit(1)).alias("n_orders")
+    )
+    first = per_customer.select("customer_id", "first_order_date")
+    hot = per_customer.orderBy(F.col("n_orders").desc()).limit(hot_customers).select("customer_id", "first_order_date")
+    hot_ids = F.broadcast(hot.select("customer_id"))
+    hot_part = known.join(hot_ids, "customer_id", "left_semi").join(F.broadcast(hot), "customer_id", "left")
+    cold_part = known.join(hot_ids, "customer_id", "left_anti").join(first, "customer_id", "left")
     guests = (
         staged_orders.where(F.col("customer_id").isNull())
         .select(*cols)
         .withColumn("first_order_date", F.lit(None).cast("date"))
     )
-    return known.select(*cols, "first_order_date").unionByName(guests)
+    return (
+        hot_part.select(*cols, "first_order_date")
+        .unionByName(cold_part.select(*cols, "first_order_date"))
+        .unionByName(guests)
+    )
 
 
 def _order_day_measures(staged_orders: DataFrame) -> DataFrame:

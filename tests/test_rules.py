@@ -207,3 +207,16 @@ def test_incomplete_load_packages(spark):
     )
     got = sorted(tuple(r) for r in quality.incomplete_load_packages(raw_orders, raw_insights, packages).collect())
     assert got == [("meta_ads", "1.1", 1), ("shopify", "2.1", 1), ("shopify", "3.1", 1)]
+
+
+def test_orders_with_first_order_splits_hot_customers(spark):
+    from adyield.operators.metrics import orders_with_first_order
+
+    rows = [(f"h{i}", "hot", ts(f"2025-01-{1 + i % 9:02d} 10:00"), 1.0, None, "1.1") for i in range(30)]
+    rows += [("c1", "cold", ts("2025-01-05 10:00"), 2.0, None, "1.1"), ("c2", "cold", ts("2025-01-03 10:00"), 2.0, None, "1.1")]
+    rows += [("g1", None, ts("2025-01-04 10:00"), 3.0, None, "1.1")]
+    staged = staging.stage_orders(orders(spark, rows), "Europe/Berlin")
+    for hot_customers in (0, 1, 5):
+        got = {r["order_id"]: r["first_order_date"] for r in orders_with_first_order(staged, hot_customers).collect()}
+        expected = {oid: (None if cust is None else min(dt.date.fromisoformat(str(c[2].date())) for c in rows if c[1] == cust)) for oid, cust, *_ in rows}
+        assert got == expected
