@@ -12,7 +12,7 @@ import pytest
 from adyield import jobs
 from adyield.sql import reference_sql, statement_names
 from compare import diff, duckdb_rows
-from conftest import data_root
+from datadir import data_root
 
 # Jobs that need long-running machinery get their own tests.
 OWN_TESTS = {

@@ -11,7 +11,7 @@ from adyield.config import RunParams
 from adyield.operators.metrics import first_order_per_customer
 from adyield.plans.build import build_report
 from adyield.sources.tables import INSIGHTS_TABLE, ORDERS_TABLE, read_table
-from conftest import data_root
+from datadir import data_root
 
 PARAMS = RunParams(as_of=jobs.DEFAULT_RUN.as_of)
 
