@@ -1,7 +1,7 @@
 """Run a ready-made job over a folder of raw tables.
 
     python -m adyield daily_report /data/raw --as-of 2026-07-02 --show 20
-    spark-submit -m adyield checked_daily_refresh /data/raw --now 2026-07-02T05:45:00Z
+    spark-submit --py-files adyield.zip adyield/__main__.py checked_daily_refresh /data/raw --now 2026-07-02T05:45:00Z
 
 Run parameters can also come from ``--conf adyield.<name>=<value>`` session settings.
 """

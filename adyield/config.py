@@ -51,11 +51,9 @@ class RunParams:
             return self.now
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    def last_report_day(self) -> dt.date:
-        return self.resolved_as_of() - dt.timedelta(days=1)
-
     def yesterday(self) -> dt.date:
-        return self.last_report_day()
+        """The day before ``as_of``: the last report day and the day the alert judges."""
+        return self.resolved_as_of() - dt.timedelta(days=1)
 
     def alert_days(self) -> tuple[dt.date, dt.date]:
         first = self.alert_days_from or self.start_date

@@ -1,4 +1,7 @@
-"""Alert decisions, message texts and the morning job over a stored report."""
+"""Alert decisions, message texts and the morning job over a stored report.
+
+All figures here are made up for the tests.
+"""
 
 from __future__ import annotations
 

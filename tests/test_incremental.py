@@ -1,4 +1,7 @@
-"""Incremental merges and report refreshes equal a full rebuild, in any package order."""
+"""Incremental merges and report refreshes equal a full rebuild, in any package order.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

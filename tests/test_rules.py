@@ -1,4 +1,7 @@
-"""Rules the report must keep: versions, time zone, rounding, calendar, windows and checks."""
+"""Rules the report must keep: versions, time zone, rounding, calendar, windows and checks.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -72,3 +72,18 @@ def test_checked_run_stops_at_a_stale_source(spark, tmp_path):
     got = sorted((r["relation"], r["check"], r["status"], r["published"]) for r in rows.collect())
     assert got == [("meta_ads", "freshness", "pass", False), ("shopify", "freshness", "error", False)]
     assert store.read_table(spark, report_at) is None and store.read_outbox(spark, outbox) is None
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from adyield.__main__ import main
+    from datadir import data_root
+
+    folder = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "out")
+    try:
+        assert main(["daily_report", folder, "--as-of", "2025-01-08", "--show", "0", "--out", out]) == 0
+    finally:
+        spark.conf.unset("adyield.as_of")
+    assert spark.read.parquet(out).count() == 7
