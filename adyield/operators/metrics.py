@@ -31,40 +31,50 @@ def first_order_per_customer(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-#: How many of the busiest customers take the broadcast path in ``orders_with_first_order``.
+#: How many of the busiest customers are spread over several join partitions.
 HOT_CUSTOMERS = 1000
+#: Over how many join partitions the orders of one busy customer (and the guests) spread.
+SPREAD = 32
 
 
-def orders_with_first_order(staged_orders: DataFrame, hot_customers: int = HOT_CUSTOMERS) -> DataFrame:
+def orders_with_first_order(
+    staged_orders: DataFrame, hot_customers: int = HOT_CUSTOMERS, spread: int = SPREAD
+) -> DataFrame:
     """Staged orders with their customer's first order day; guests keep a NULL day.
 
-    One aggregation per customer yields both the first order day and the customer's number
-    of orders. The ``hot_customers`` busiest customers (a list of bounded size) get their
-    first day through a broadcast join, so a single account holding a large share of all
-    orders never lands in one shuffle partition; all other orders use a shuffled join whose
-    customer side is already partitioned by the aggregation. Guests share the NULL key and
-    could never match, so they bypass the join altogether.
+    One aggregation per customer yields both the first order day and the number of orders.
+    The join is salted for the ``hot_customers`` busiest customers (a list of bounded size):
+    their orders get a salt from a hash of the order id and their first-order row is
+    repeated once per salt, so one account holding a large share of all orders spreads over
+    ``spread`` partitions instead of one. Guests, whose NULL key never matches, are spread
+    the same way. Every other order keeps salt 0, so the extra rows on the customer side are
+    at most ``hot_customers * spread``.
     """
     cols = ["order_id", "customer_id", "order_date", "order_value_eur", "discount_code"]
-    known = identified_orders(staged_orders).select(*cols)
-    per_customer = known.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order_date"), F.count(F.lit(1)).alias("n_orders")
+    per_customer = (
+        identified_orders(staged_orders)
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_order_date"), F.count(F.lit(1)).alias("n_orders"))
     )
-    first = per_customer.select("customer_id", "first_order_date")
-    hot = per_customer.orderBy(F.col("n_orders").desc()).limit(hot_customers).select("customer_id", "first_order_date")
-    hot_ids = F.broadcast(hot.select("customer_id"))
-    hot_part = known.join(hot_ids, "customer_id", "left_semi").join(F.broadcast(hot), "customer_id", "left")
-    cold_part = known.join(hot_ids, "customer_id", "left_anti").join(first, "customer_id", "left")
-    guests = (
-        staged_orders.where(F.col("customer_id").isNull())
-        .select(*cols)
-        .withColumn("first_order_date", F.lit(None).cast("date"))
+    hot = F.broadcast(
+        per_customer.orderBy(F.col("n_orders").desc()).limit(hot_customers).select(
+            "customer_id", F.lit(True).alias("__hot")
+        )
     )
-    return (
-        hot_part.select(*cols, "first_order_date")
-        .unionByName(cold_part.select(*cols, "first_order_date"))
-        .unionByName(guests)
+    spread_salt = F.pmod(F.xxhash64(F.col("order_id")), F.lit(spread)).cast("int")
+    orders = (
+        staged_orders.select(*cols)
+        .join(hot, "customer_id", "left")
+        .withColumn(
+            "__salt",
+            F.when(F.col("__hot") | F.col("customer_id").isNull(), spread_salt).otherwise(F.lit(0)),
+        )
+    )
+    salts = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    first = per_customer.join(hot, "customer_id", "left").select(
+        "customer_id", "first_order_date", F.explode(salts).alias("__salt")
     )
+    return orders.join(first, ["customer_id", "__salt"], "left").select(*cols, "first_order_date")
 
 
 def _order_day_measures(staged_orders: DataFrame) -> DataFrame:
