@@ -10,7 +10,7 @@ import os
 import pytest
 
 from adyield import jobs
-from adyield.sql import reference_sql, statement_names
+from adyield.sql import duckdb_statement, statement_names
 from compare import diff, duckdb_rows
 from datadir import data_root
 
@@ -42,7 +42,7 @@ def _compare(spark, name: str, folder: str):
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is missing")
     got = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
-    _, expected = duckdb_rows(folder, reference_sql(name))
+    _, expected = duckdb_rows(folder, duckdb_statement(name))
     message = diff(got, expected)
     assert not message, message
 
