@@ -464,7 +464,13 @@ def _stream_checkpoint(spark: SparkSession, kind: str, source_dir: str) -> str:
 
 
 def _raw_stream(spark: SparkSession, source_dir: str, table: str, columns) -> DataFrame:
-    return streams.raw_stream(spark, source_dir, columns, file_pattern=f"{table}.parquet")
+    """A raw table as a stream: a folder of load files directly, a single file via its folder."""
+    location = tables.table_path(source_dir, table)
+    name = os.path.basename(location)
+    files = spark.read.parquet(location).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return streams.raw_stream(spark, source_dir, columns, file_pattern=name)
+    return streams.raw_stream(spark, location, columns)
 
 
 def stream_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
