@@ -142,22 +142,27 @@ def orders_with_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per business day, guests included."""
     return metrics.daily_order_count(_staged_orders(spark, source_dir))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of per-order rounded values per business day."""
     return metrics.daily_revenue(_staged_orders(spark, source_dir))
 
 
 def daily_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose first order ever falls on the business day."""
     return metrics.daily_new_customers(_staged_orders(spark, source_dir))
 
 
 def daily_guest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without a customer id per business day."""
     return metrics.daily_guest_orders(_staged_orders(spark, source_dir))
 
 
 def daily_discount_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with a non-blank discount code per business day."""
     return metrics.daily_discount_orders(_staged_orders(spark, source_dir))
 
 
@@ -175,34 +180,42 @@ def daily_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spine_join_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report calendar with each day's summed ad figures, before zero fill."""
     return report.spine_join_spend(_spine(spark), daily_ad_spend(spark, source_dir), _bounds(spark))
 
 
 def spine_join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The report calendar with each day's order measures, before zero fill."""
     return report.spine_join_orders(_spine(spark), daily_orders(spark, source_dir), _bounds(spark))
 
 
 def zero_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight daily measures on every report day, 0 where a day has no data."""
     return _filled(spark, source_dir)
 
 
 def blended_roas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily blended ROAS: all revenue over ad spend, NULL without spend."""
     return report.blended_roas(_filled(spark, source_dir))
 
 
 def blended_cac(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily blended CAC: ad spend over new customers, NULL without new customers."""
     return report.blended_cac(_filled(spark, source_dir))
 
 
 def rolling_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing seven-day sums of revenue, spend and new customers."""
     return report.rolling_sums(_filled(spark, source_dir), params(spark).window_days)
 
 
 def rolling_roas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day ROAS as a ratio of trailing sums."""
     return report.rolling_roas(rolling_sums(spark, source_dir))
 
 
 def rolling_cac(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seven-day CAC as a ratio of trailing sums."""
     return report.rolling_cac(rolling_sums(spark, source_dir))
 
 
@@ -212,6 +225,7 @@ def daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily report in calendar order."""
     return report.report_by_date(daily_report(spark, source_dir))
 
 
@@ -239,32 +253,39 @@ def format_eur(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_yesterday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yesterday's report row with the seven columns the alert reads."""
     return alerts.report_yesterday(daily_report(spark, source_dir), params(spark).resolved_as_of())
 
 
 def missing_report_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected days without a report row: the condition of the missing-data alert."""
     p = params(spark)
     first, last = p.alert_days()
     return alerts.missing_report_days(alerts.expected_days(spark, first, last), daily_report(spark, source_dir))
 
 
 def classify_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert action for every expected day."""
     return _classified(spark, source_dir).select("report_date", "action")
 
 
 def roas_alert_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ROAS alert message for every day whose ROAS fell below the threshold."""
     return alerts.roas_alert_payload(_classified(spark, source_dir), params(spark).threshold)
 
 
 def data_warning_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warning for every day with ad spend but no order."""
     return alerts.data_warning_payload(_classified(spark, source_dir))
 
 
 def missing_data_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The constant warning for every expected day without a report row."""
     return alerts.missing_data_payload(_classified(spark, source_dir), params(spark).report_table)
 
 
 def route_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The message for every day that needs one: the alert history."""
     p = params(spark)
     return alerts.route_alerts(_classified(spark, source_dir), p.threshold, p.report_table)
 
@@ -295,15 +316,18 @@ def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_spend_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report days with ad spend but not a single order (a warning)."""
     return quality.check_spend_without_orders(daily_report(spark, source_dir))
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per data check with severity, failure count and status."""
     b = _build(spark, source_dir)
     return quality.quality_summary(b.staged_orders, b.staged_insights, b.report)
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age of each source's newest load (from its load ids), graded pass, warn or error."""
     p = params(spark)
     return quality.source_freshness(
         scan_orders(spark, source_dir).select("_dlt_load_id"),
@@ -324,6 +348,7 @@ def incomplete_load_packages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_freshness_by_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freshness from the loader's record of completed packages."""
     p = params(spark)
     return quality.source_freshness_by_load_time(
         spark,

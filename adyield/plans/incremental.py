@@ -241,30 +241,29 @@ def merge_partitioned(
     incoming = dedupe(rows.select(*columns)).checkpoint(eager=True)
     current = store.read_table(spark, location, schema)
     if current is None:
-        previous = _empty(spark, schema).select(*columns)
-    else:
-        # A narrow scan of keys and months finds where prior versions live; whole rows are
-        # then read only from those months. The month list is bounded by the calendar.
-        hit = current.select(*keys, MONTH).join(incoming.select(*keys), list(keys), "left_semi")
-        old_months = [r[0] for r in hit.select(MONTH).distinct().collect()]
-        previous = (
-            current.where(F.col(MONTH).isin(old_months))
-            .select(*columns)
-            .join(incoming.select(*keys), list(keys), "left_semi")
-        )
-    previous = previous.checkpoint(eager=True)
+        # Nothing stored yet: the newest incoming version of each key is the winner.
+        days = [r[0] for r in incoming.select(day_col).distinct().collect()]
+        if days:
+            _overwrite_partitions(_with_month(incoming, day_col), location)
+        return MergeResult(_empty(spark, schema).select(*columns), incoming, days)
+    # A narrow scan of keys and months finds where prior versions live; whole rows are then
+    # read only from those months. The month list is bounded by the calendar.
+    hit = current.select(*keys, MONTH).join(incoming.select(*keys), list(keys), "left_semi")
+    old_months = [r[0] for r in hit.select(MONTH).distinct().collect()]
+    previous = (
+        current.where(F.col(MONTH).isin(old_months))
+        .select(*columns)
+        .join(incoming.select(*keys), list(keys), "left_semi")
+        .checkpoint(eager=True)
+    )
     winners = dedupe(incoming.unionByName(previous)).select(*columns).checkpoint(eager=True)
     # Distinct days of the merged keys: bounded by the calendar, safe to collect.
     days = [r[0] for r in previous.select(day_col).union(winners.select(day_col)).distinct().collect()]
-    months = _months(days)
     if not days:
         return MergeResult(previous, winners, days)
-    if current is None:
-        rewritten = _with_month(winners, day_col)
-    else:
-        kept = current.where(F.col(MONTH).isin(months)).select(*columns)
-        kept = kept.join(winners.select(*keys), list(keys), "left_anti")
-        rewritten = _with_month(kept.unionByName(winners), day_col).checkpoint(eager=True)
+    kept = current.where(F.col(MONTH).isin(_months(days))).select(*columns)
+    kept = kept.join(winners.select(*keys), list(keys), "left_anti")
+    rewritten = _with_month(kept.unionByName(winners), day_col).checkpoint(eager=True)
     _overwrite_partitions(rewritten, location)
     return MergeResult(previous, winners, days)
 
