@@ -89,7 +89,9 @@ def _grade(age: Column, warn_after: int, error_after: int) -> Column:
 
 
 def _now_literal(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    """A zone-less UTC instant as a literal; built from text, since a Python datetime
+    literal would be shifted by the process and session time zones."""
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _freshness_from_id(raw: DataFrame, source: str, now: dt.datetime, warn_after: int, error_after: int) -> DataFrame:

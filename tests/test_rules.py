@@ -223,3 +223,34 @@ def test_orders_with_first_order_splits_hot_customers(spark):
         got = {r["order_id"]: r["first_order_date"] for r in orders_with_first_order(staged, hot_customers).collect()}
         expected = {oid: (None if cust is None else min(dt.date.fromisoformat(str(c[2].date())) for c in rows if c[1] == cust)) for oid, cust, *_ in rows}
         assert got == expected
+
+
+def test_results_do_not_depend_on_session_or_process_time_zone(spark):
+    import os
+    import time
+
+    raw = orders(
+        spark,
+        [
+            ("a", "c", ts("2025-03-30 22:30"), 1.0, None, "1736467199.5"),
+            ("b", "c", ts("2025-10-25 22:30"), 1.0, None, "1736467199.5"),
+        ],
+    )
+    now = dt.datetime(2025, 1, 10, 0, 0, 0)
+    old_tz = os.environ.get("TZ")
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        os.environ["TZ"] = "Asia/Tokyo"
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = {r["order_id"]: r["order_date"] for r in staging.stage_orders(raw, "Europe/Berlin").collect()}
+        fresh = quality.source_freshness(raw, raw, now).first()
+    finally:
+        if old_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old_tz
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", session_tz)
+    assert days == {"a": d("2025-03-31"), "b": d("2025-10-26")}
+    assert (fresh["max_loaded_at"], fresh["age_seconds"]) == (dt.datetime(2025, 1, 10), 0)
