@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from adyield.config import RunParams
 from adyield.operators import alerts, quality
@@ -102,10 +103,11 @@ def daily_roas_alert(
     day = alerts.expected_days(spark, yesterday, yesterday)
     classified = alerts.classify_days(day, alerts.report_yesterday(stored, as_of), params.threshold)
     messages = alerts.route_alerts(classified, params.threshold, params.report_table)
-    rows = messages.collect()
-    if rows:
-        store.write_outbox(spark.createDataFrame(rows, store.OUTBOX_SCHEMA), outbox_location, as_of)
-    return spark.createDataFrame(rows, store.OUTBOX_SCHEMA)
+    if messages.isEmpty():
+        return messages
+    store.write_outbox(messages, outbox_location, as_of)
+    entry = store.read_outbox(spark, outbox_location)
+    return entry.where(F.col("as_of") == F.lit(as_of.isoformat())).select(*store.OUTBOX_SCHEMA.fieldNames())
 
 
 def checked_daily_refresh(
