@@ -374,33 +374,77 @@ def _days_filter(day_col: str, days: list):
     return F.col(MONTH).isin(_months(days)) & F.col(day_col).isin(days)
 
 
+def _new_first_orders(spark: SparkSession, st: IncrementalStore, merge: MergeResult, first_now: DataFrame):
+    """New first order days of the customers a merge touched, and their old ones.
+
+    Added versions can only move a first day earlier, so for most customers the new day
+    is the earlier of the stored day and the added days. Only a customer who lost the
+    version holding their stored first day (its day or customer changed) can move later;
+    those few are recomputed from the stored staged orders, which is skipped entirely when
+    there are none.
+    """
+    prev = merge.previous.select("order_id", F.col("customer_id").alias("p_customer"), F.col("order_date").alias("p_day"))
+    win = merge.winners.select("order_id", F.col("customer_id").alias("w_customer"), F.col("order_date").alias("w_day"))
+    paired = prev.join(win, "order_id", "left")
+    removed = paired.where(
+        F.col("p_customer").isNotNull()
+        & (
+            F.col("w_customer").isNull()
+            | (F.col("w_customer") != F.col("p_customer"))
+            | (F.col("w_day") != F.col("p_day"))
+        )
+    ).select(F.col("p_customer").alias("customer_id"), F.col("p_day").alias("order_date"))
+    added = win.where(F.col("w_customer").isNotNull()).select(
+        F.col("w_customer").alias("customer_id"), F.col("w_day").alias("order_date")
+    )
+    customers = removed.select("customer_id").union(added.select("customer_id")).distinct().checkpoint(eager=True)
+    old_first = (
+        first_now.select("customer_id", "first_order_date").join(customers, "customer_id", "left_semi").checkpoint(eager=True)
+    )
+    risky = (
+        removed.join(old_first, "customer_id")
+        .where(F.col("order_date") == F.col("first_order_date"))
+        .select("customer_id")
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    safe = old_first.select("customer_id", F.col("first_order_date").alias("order_date")).unionByName(added)
+    new_first = (
+        safe.join(risky, "customer_id", "left_anti")
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("first_order_date"))
+    )
+    if not risky.isEmpty():
+        staged = _or_empty(spark, store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA), STAGED_ORDER_SCHEMA)
+        mine = staged.select(*STAGED_ORDER_COLUMNS).join(risky, "customer_id", "left_semi")
+        new_first = new_first.unionByName(first_order_per_customer(mine))
+    return customers, old_first, new_first.checkpoint(eager=True)
+
+
 def update_orders_derived(spark: SparkSession, st: IncrementalStore, merges: list[MergeResult]) -> None:
     """Update first orders and daily order measures for what the merges touched."""
     if not any(m.days for m in merges):
         return
-    touched = _union_all(
-        [m.previous.select("customer_id") for m in merges] + [m.winners.select("customer_id") for m in merges]
-    )
-    customers = touched.where(F.col("customer_id").isNotNull()).distinct().checkpoint(eager=True)
-    staged = _or_empty(spark, store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA), STAGED_ORDER_SCHEMA)
-    first_now = _or_empty(spark, store.read_table(spark, st.first_orders, FIRST_ORDER_SCHEMA), FIRST_ORDER_SCHEMA)
-    old_first = first_now.select("customer_id", "first_order_date").join(customers, "customer_id", "left_semi")
-    old_first = old_first.checkpoint(eager=True)
-    mine = staged.select(*STAGED_ORDER_COLUMNS).join(customers, "customer_id", "left_semi")
-    new_first = first_order_per_customer(mine).checkpoint(eager=True)
-    first_days = [
-        r[0]
-        for r in old_first.select("first_order_date").union(new_first.select("first_order_date")).distinct().collect()
-    ]
-    if first_days:
-        kept = (
-            first_now.where(F.col(MONTH).isin(_months(first_days)))
-            .select("customer_id", "first_order_date")
-            .join(customers, "customer_id", "left_anti")
-        )
-        rewritten = _with_month(kept.unionByName(new_first), "first_order_date").checkpoint(eager=True)
-        _overwrite_partitions(rewritten, st.first_orders)
-    days = sorted({d for m in merges for d in m.days} | set(first_days))
+    first_days: set = set()
+    for merge in merges:
+        if not merge.days:
+            continue
+        first_now = _or_empty(spark, store.read_table(spark, st.first_orders, FIRST_ORDER_SCHEMA), FIRST_ORDER_SCHEMA)
+        customers, old_first, new_first = _new_first_orders(spark, st, merge, first_now)
+        changed = [
+            r[0]
+            for r in old_first.select("first_order_date").union(new_first.select("first_order_date")).distinct().collect()
+        ]
+        if changed:
+            kept = (
+                first_now.where(F.col(MONTH).isin(_months(changed)))
+                .select("customer_id", "first_order_date")
+                .join(customers, "customer_id", "left_anti")
+            )
+            rewritten = _with_month(kept.unionByName(new_first), "first_order_date").checkpoint(eager=True)
+            _overwrite_partitions(rewritten, st.first_orders)
+        first_days |= set(changed)
+    days = sorted({d for m in merges for d in m.days} | first_days)
     staged = _or_empty(spark, store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA), STAGED_ORDER_SCHEMA)
     day_orders = staged.where(_days_filter("order_date", days)).select(*STAGED_ORDER_COLUMNS)
     first = _or_empty(spark, store.read_table(spark, st.first_orders, FIRST_ORDER_SCHEMA), FIRST_ORDER_SCHEMA)

@@ -109,3 +109,47 @@ def test_moved_first_order_day_updates_both_days(spark, tmp_path):
     new_after = {r["report_date"]: r["new_customers"] for r in after.collect()}
     assert new_before[dt.date(2025, 1, 3)] == 2 and new_before[dt.date(2025, 1, 2)] == 0
     assert new_after[dt.date(2025, 1, 3)] == 1 and new_after[dt.date(2025, 1, 2)] == 1
+
+
+def test_first_order_moving_later_or_to_another_customer(spark, tmp_path):
+    rows = [
+        ("o1", "c1", ts("2025-01-02 10:00"), 10.0, None, "100.1"),
+        ("o2", "c1", ts("2025-01-04 10:00"), 10.0, None, "100.1"),
+        ("o3", "c2", ts("2025-01-03 10:00"), 10.0, None, "100.1"),
+        ("o4", "c4", ts("2025-01-03 12:00"), 10.0, None, "100.1"),
+        ("o1", "c1", ts("2025-01-05 10:00"), 12.0, None, "200.1"),
+        ("o3", "c3", ts("2025-01-03 10:00"), 10.0, None, "200.1"),
+        ("o4", "c4", ts("2025-01-03 12:00"), 11.0, "X", "200.1"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_ORDERS)
+    ins = spark.createDataFrame([], RAW_INSIGHTS)
+    st = inc.IncrementalStore(str(tmp_path))
+    inc.refresh_incremental(spark, st, raw, ins, PARAMS, below=150)
+    report = inc.refresh_incremental(spark, st, raw, ins, PARAMS)
+    expected = build_report(spark, raw, ins, PARAMS)
+    assert _rows(report) == _rows(expected.report)
+    first = spark.read.parquet(st.first_orders).select("customer_id", "first_order_date")
+    assert _rows(first) == [("c1", d("2025-01-04")), ("c3", d("2025-01-03")), ("c4", d("2025-01-03"))]
+
+
+def test_random_histories_match_a_full_build(spark, tmp_path):
+    import random
+
+    ins = _insights(spark)
+    for seed in (1, 2, 3):
+        rng = random.Random(seed)
+        rows = []
+        for load in range(1, 6):
+            for _ in range(12):
+                order = f"o{rng.randrange(15)}"
+                customer = rng.choice([None, "c1", "c2", "c3", "c4"])
+                day = dt.datetime(2025, 1, 1) + dt.timedelta(hours=rng.randrange(7 * 24))
+                rows.append((order, customer, day, float(rng.randrange(-5, 100)), rng.choice([None, " A", ""]), f"{load}00.{seed}"))
+        raw = spark.createDataFrame(rows, RAW_ORDERS)
+        st = inc.IncrementalStore(str(tmp_path / f"seed{seed}"))
+        for cut in sorted(rng.sample([150.0, 250.0, 350.0, 450.0], 2)):
+            inc.refresh_incremental(spark, st, raw, ins, PARAMS, below=cut)
+        report = inc.refresh_incremental(spark, st, raw, ins, PARAMS)
+        expected = build_report(spark, raw, ins, PARAMS)
+        assert _rows(report) == _rows(expected.report), seed
+        assert _rows(inc.read_staged_orders(spark, st)) == _rows(expected.staged_orders), seed
