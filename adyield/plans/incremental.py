@@ -3,17 +3,17 @@
 Stored state lives under one root folder:
 
 - ``staged_orders`` and ``staged_ad_insights``: the cleaned newest version per key, with its
-  ``_load_number``, partitioned by the month of the business day (``_month``);
-- ``first_orders``: each customer's first order day, partitioned by its month;
+  ``_load_number``, partitioned by the ISO week of the business day (``_week``);
+- ``first_orders``: each customer's first order day, partitioned by its week;
 - ``daily_orders`` and ``daily_spend``: one row per day;
 - ``report_daily``: the report, rebuilt from the two day tables (one row per day);
 - ``package_log``: an append-only record of which load packages were merged and reported.
 
 A merge keeps, per key, the row with the highest load number using the same rule as the
 batch staging, so merging packages one by one, in groups or in any order gives exactly the
-batch result, and merging a package twice changes nothing. Only the month partitions that hold
-an old or a new version of a merged key are rewritten (a daily package mostly touches the
-current and the previous month: late orders and ad corrections reach back about four weeks);
+batch result, and merging a package twice changes nothing. Only the week partitions that hold
+an old or a new version of a merged key are rewritten (a daily package mostly touches the last
+four to five weeks: late orders and ad corrections reach back about a month);
 daily measures are recomputed only for the days of those versions and for the old and new
 first-order days of the customers involved (a late order
 can move a customer's first day and with it new-customer counts on two days). If a run stops
@@ -23,6 +23,7 @@ derived tables from the stored staged tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -49,8 +50,14 @@ from adyield.operators.staging import (
 from adyield.session import ensure_checkpoint_dir
 from adyield.sources import store
 
-#: Partition column of the stored tables: the first day of the month of the row's day.
-MONTH = "_month"
+#: Partition column of the stored tables: the Monday of the ISO week of the row's day. A daily
+#: package touches about a month of days (late orders, edits, ad corrections), so weekly
+#: partitions rewrite about that month and not more, with about 52 partition folders a year.
+PERIOD = "_week"
+#: Flag of the one placeholder row written into every rewritten partition. Dynamic partition
+#: overwrite only replaces partitions present in the written rows, so a week whose last row
+#: moved away would otherwise keep its stale rows; readers of the state drop placeholders.
+PLACEHOLDER = "_placeholder"
 
 MERGED = "merged"
 REPORTED = "reported"
@@ -72,7 +79,8 @@ STAGED_ORDER_SCHEMA = T.StructType(
         T.StructField("discount_code", T.StringType()),
         T.StructField(LOAD_COL, _LOAD_T),
         T.StructField("order_date", T.DateType()),
-        T.StructField(MONTH, T.DateType()),
+        T.StructField(PLACEHOLDER, T.BooleanType()),
+        T.StructField(PERIOD, T.DateType()),
     ]
 )
 STAGED_INSIGHT_SCHEMA = T.StructType(
@@ -83,14 +91,16 @@ STAGED_INSIGHT_SCHEMA = T.StructType(
         T.StructField("clicks", T.LongType()),
         T.StructField(LOAD_COL, _LOAD_T),
         T.StructField("spend_date", T.DateType()),
-        T.StructField(MONTH, T.DateType()),
+        T.StructField(PLACEHOLDER, T.BooleanType()),
+        T.StructField(PERIOD, T.DateType()),
     ]
 )
 FIRST_ORDER_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
         T.StructField("first_order_date", T.DateType()),
-        T.StructField(MONTH, T.DateType()),
+        T.StructField(PLACEHOLDER, T.BooleanType()),
+        T.StructField(PERIOD, T.DateType()),
     ]
 )
 
@@ -198,30 +208,54 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: T.StructType) -
     return df if df is not None else _empty(spark, schema)
 
 
-def _with_month(df: DataFrame, day_col: str) -> DataFrame:
-    return df.withColumn(MONTH, F.trunc(F.col(day_col), "month"))
+def _with_period(df: DataFrame, day_col: str) -> DataFrame:
+    return df.withColumn(PERIOD, F.trunc(F.col(day_col), "week"))
 
 
-def _months(days: list) -> list:
-    return sorted({d.replace(day=1) for d in days if d is not None})
+def _periods(days: list) -> list:
+    return sorted({d - dt.timedelta(days=d.weekday()) for d in days if d is not None})
 
 
-def _by_month(df: DataFrame) -> DataFrame:
-    """Group rows by month for writing; adaptive execution splits a large month into files."""
-    return df.hint("rebalance", MONTH)
+def _by_period(df: DataFrame) -> DataFrame:
+    """Group rows by week for writing; adaptive execution splits a large week into files."""
+    return df.hint("rebalance", PERIOD)
 
 
-def _overwrite_partitions(df: DataFrame, location: str) -> None:
-    """Replace exactly the month partitions present in ``df``; other months stay as they are."""
+def _overwrite_partitions(df: DataFrame, location: str, periods: list) -> None:
+    """Replace exactly the week partitions ``periods``; other weeks stay as they are.
+
+    One placeholder row per week makes every listed week part of the write, also a week
+    left without rows.
+    """
+    rows = df.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
+    markers = df.sparkSession.createDataFrame([(p,) for p in periods], f"{PERIOD} date").select(
+        *[
+            F.lit(True).alias(c) if c == PLACEHOLDER else F.col(PERIOD) if c == PERIOD else F.lit(None).cast(t).alias(c)
+            for c, t in rows.dtypes
+        ]
+    )
     (
-        _by_month(df)
+        _by_period(rows.unionByName(markers))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
+        .partitionBy(PERIOD)
         .parquet(location)
     )
 
 
+def _read_state(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame | None:
+    """A stored state table without its placeholder rows, or None before the first write."""
+    df = store.read_table(spark, location, schema)
+    if df is None:
+        return None
+    return df.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+
+
+def _state_or_empty(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    df = _read_state(spark, location, schema)
+    return df if df is not None else _empty(spark, schema).drop(PLACEHOLDER)
+
+
 def merge_partitioned(
     spark: SparkSession,
     location: str,
@@ -231,27 +265,27 @@ def merge_partitioned(
     schema: T.StructType,
     dedupe,
 ) -> MergeResult:
-    """Merge cleaned rows (with ``_load_number``) into a table partitioned by month.
+    """Merge cleaned rows (with ``_load_number``) into a table partitioned by week.
 
     The winner per key is the highest load number (ties broken as in batch staging). Only
-    months that hold a prior or a new version of a merged key are rewritten. Inputs of the
+    weeks that hold a prior or a new version of a merged key are rewritten. Inputs of the
     rewrite are checkpointed first, since the write replaces files they are read from.
     """
-    columns = [c for c in schema.fieldNames() if c != MONTH]
+    columns = [c for c in schema.fieldNames() if c not in (PERIOD, PLACEHOLDER)]
     incoming = dedupe(rows.select(*columns)).checkpoint(eager=True)
-    current = store.read_table(spark, location, schema)
+    current = _read_state(spark, location, schema)
     if current is None:
         # Nothing stored yet: the newest incoming version of each key is the winner.
         days = [r[0] for r in incoming.select(day_col).distinct().collect()]
         if days:
-            _overwrite_partitions(_with_month(incoming, day_col), location)
+            _overwrite_partitions(_with_period(incoming, day_col), location, _periods(days))
         return MergeResult(_empty(spark, schema).select(*columns), incoming, days)
-    # A narrow scan of keys and months finds where prior versions live; whole rows are then
-    # read only from those months. The month list is bounded by the calendar.
-    hit = current.select(*keys, MONTH).join(incoming.select(*keys), list(keys), "left_semi")
-    old_months = [r[0] for r in hit.select(MONTH).distinct().collect()]
+    # A narrow scan of keys and weeks finds where prior versions live; whole rows are then
+    # read only from those weeks. The week list is bounded by the calendar.
+    hit = current.select(*keys, PERIOD).join(incoming.select(*keys), list(keys), "left_semi")
+    old_periods = [r[0] for r in hit.select(PERIOD).distinct().collect()]
     previous = (
-        current.where(F.col(MONTH).isin(old_months))
+        current.where(F.col(PERIOD).isin(old_periods))
         .select(*columns)
         .join(incoming.select(*keys), list(keys), "left_semi")
         .checkpoint(eager=True)
@@ -261,10 +295,10 @@ def merge_partitioned(
     days = [r[0] for r in previous.select(day_col).union(winners.select(day_col)).distinct().collect()]
     if not days:
         return MergeResult(previous, winners, days)
-    kept = current.where(F.col(MONTH).isin(_months(days))).select(*columns)
+    kept = current.where(F.col(PERIOD).isin(_periods(days))).select(*columns)
     kept = kept.join(winners.select(*keys), list(keys), "left_anti")
-    rewritten = _with_month(kept.unionByName(winners), day_col).checkpoint(eager=True)
-    _overwrite_partitions(rewritten, location)
+    rewritten = _with_period(kept.unionByName(winners), day_col).checkpoint(eager=True)
+    _overwrite_partitions(rewritten, location, _periods(days))
     return MergeResult(previous, winners, days)
 
 
@@ -283,13 +317,15 @@ def merge_insights(spark: SparkSession, st: IncrementalStore, raw_rows: DataFram
 
 
 def read_staged_orders(spark: SparkSession, st: IncrementalStore) -> DataFrame:
-    df = store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA)
-    return _or_empty(spark, df, STAGED_ORDER_SCHEMA).select(*STAGED_ORDER_COLUMNS)
+    return _state_or_empty(spark, st.staged_orders, STAGED_ORDER_SCHEMA).select(*STAGED_ORDER_COLUMNS)
+
+
+def read_first_orders(spark: SparkSession, st: IncrementalStore) -> DataFrame:
+    return _state_or_empty(spark, st.first_orders, FIRST_ORDER_SCHEMA).select("customer_id", "first_order_date")
 
 
 def read_staged_insights(spark: SparkSession, st: IncrementalStore) -> DataFrame:
-    df = store.read_table(spark, st.staged_insights, STAGED_INSIGHT_SCHEMA)
-    return _or_empty(spark, df, STAGED_INSIGHT_SCHEMA).select(*STAGED_INSIGHT_COLUMNS)
+    return _state_or_empty(spark, st.staged_insights, STAGED_INSIGHT_SCHEMA).select(*STAGED_INSIGHT_COLUMNS)
 
 
 def upsert_packages(
@@ -362,20 +398,19 @@ def rebuild_derived(spark: SparkSession, st: IncrementalStore) -> None:
     """Recompute first orders and both day tables from the stored staged tables."""
     staged = read_staged_orders(spark, st)
     first = first_order_per_customer(staged).checkpoint(eager=True)
-    _by_month(_with_month(first, "first_order_date")).write.mode("overwrite").partitionBy(MONTH).parquet(
-        st.first_orders
-    )
+    rows = _with_period(first, "first_order_date").withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
+    _by_period(rows).write.mode("overwrite").partitionBy(PERIOD).parquet(st.first_orders)
     daily_orders(staged, first).coalesce(1).write.mode("overwrite").parquet(st.daily_orders)
     daily_ad_spend(read_staged_insights(spark, st)).coalesce(1).write.mode("overwrite").parquet(st.daily_spend)
 
 
 def _days_filter(day_col: str, days: list):
-    """Rows of ``days``: prunes month partitions first, then filters the days."""
-    return F.col(MONTH).isin(_months(days)) & F.col(day_col).isin(days)
+    """Rows of ``days``: prunes week partitions first, then filters the days."""
+    return F.col(PERIOD).isin(_periods(days)) & F.col(day_col).isin(days)
 
 
 def _new_first_orders(spark: SparkSession, st: IncrementalStore, merge: MergeResult, first_now: DataFrame):
-    """New first order days of the customers a merge touched, and their old ones.
+    """Customers whose first order day a merge changed, with their old and new days.
 
     Added versions can only move a first day earlier, so for most customers the new day
     is the earlier of the stored day and the added days. Only a customer who lost the
@@ -415,10 +450,19 @@ def _new_first_orders(spark: SparkSession, st: IncrementalStore, merge: MergeRes
         .agg(F.min("order_date").alias("first_order_date"))
     )
     if not risky.isEmpty():
-        staged = _or_empty(spark, store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA), STAGED_ORDER_SCHEMA)
+        staged = _state_or_empty(spark, st.staged_orders, STAGED_ORDER_SCHEMA)
         mine = staged.select(*STAGED_ORDER_COLUMNS).join(risky, "customer_id", "left_semi")
         new_first = new_first.unionByName(first_order_per_customer(mine))
-    return customers, old_first, new_first.checkpoint(eager=True)
+    # Keep only customers whose first day changed (or who appear or disappear).
+    compared = old_first.withColumnRenamed("first_order_date", "old_day").join(
+        new_first.withColumnRenamed("first_order_date", "new_day"), "customer_id", "full"
+    )
+    changed = compared.where(~F.col("old_day").eqNullSafe(F.col("new_day"))).checkpoint(eager=True)
+    return (
+        changed.select("customer_id"),
+        changed.where(F.col("old_day").isNotNull()).select("customer_id", F.col("old_day").alias("first_order_date")),
+        changed.where(F.col("new_day").isNotNull()).select("customer_id", F.col("new_day").alias("first_order_date")),
+    )
 
 
 def update_orders_derived(spark: SparkSession, st: IncrementalStore, merges: list[MergeResult]) -> None:
@@ -429,7 +473,7 @@ def update_orders_derived(spark: SparkSession, st: IncrementalStore, merges: lis
     for merge in merges:
         if not merge.days:
             continue
-        first_now = _or_empty(spark, store.read_table(spark, st.first_orders, FIRST_ORDER_SCHEMA), FIRST_ORDER_SCHEMA)
+        first_now = _state_or_empty(spark, st.first_orders, FIRST_ORDER_SCHEMA)
         customers, old_first, new_first = _new_first_orders(spark, st, merge, first_now)
         changed = [
             r[0]
@@ -437,17 +481,17 @@ def update_orders_derived(spark: SparkSession, st: IncrementalStore, merges: lis
         ]
         if changed:
             kept = (
-                first_now.where(F.col(MONTH).isin(_months(changed)))
+                first_now.where(F.col(PERIOD).isin(_periods(changed)))
                 .select("customer_id", "first_order_date")
                 .join(customers, "customer_id", "left_anti")
             )
-            rewritten = _with_month(kept.unionByName(new_first), "first_order_date").checkpoint(eager=True)
-            _overwrite_partitions(rewritten, st.first_orders)
+            rewritten = _with_period(kept.unionByName(new_first), "first_order_date").checkpoint(eager=True)
+            _overwrite_partitions(rewritten, st.first_orders, _periods(changed))
         first_days |= set(changed)
     days = sorted({d for m in merges for d in m.days} | first_days)
-    staged = _or_empty(spark, store.read_table(spark, st.staged_orders, STAGED_ORDER_SCHEMA), STAGED_ORDER_SCHEMA)
+    staged = _state_or_empty(spark, st.staged_orders, STAGED_ORDER_SCHEMA)
     day_orders = staged.where(_days_filter("order_date", days)).select(*STAGED_ORDER_COLUMNS)
-    first = _or_empty(spark, store.read_table(spark, st.first_orders, FIRST_ORDER_SCHEMA), FIRST_ORDER_SCHEMA)
+    first = _state_or_empty(spark, st.first_orders, FIRST_ORDER_SCHEMA)
     first = first.where(_days_filter("first_order_date", days)).select("customer_id", "first_order_date")
     _replace_day_rows(spark, st.daily_orders, daily_orders(day_orders, first), "order_date", days, DAILY_ORDER_SCHEMA)
 
@@ -457,7 +501,7 @@ def update_spend_derived(spark: SparkSession, st: IncrementalStore, merges: list
     days = sorted({d for m in merges for d in m.days})
     if not days:
         return
-    staged = _or_empty(spark, store.read_table(spark, st.staged_insights, STAGED_INSIGHT_SCHEMA), STAGED_INSIGHT_SCHEMA)
+    staged = _state_or_empty(spark, st.staged_insights, STAGED_INSIGHT_SCHEMA)
     staged = staged.where(_days_filter("spend_date", days)).select(*STAGED_INSIGHT_COLUMNS)
     _replace_day_rows(spark, st.daily_spend, daily_ad_spend(staged), "spend_date", days, DAILY_SPEND_SCHEMA)
 

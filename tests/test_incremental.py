@@ -128,7 +128,7 @@ def test_first_order_moving_later_or_to_another_customer(spark, tmp_path):
     report = inc.refresh_incremental(spark, st, raw, ins, PARAMS)
     expected = build_report(spark, raw, ins, PARAMS)
     assert _rows(report) == _rows(expected.report)
-    first = spark.read.parquet(st.first_orders).select("customer_id", "first_order_date")
+    first = inc.read_first_orders(spark, st)
     assert _rows(first) == [("c1", d("2025-01-04")), ("c3", d("2025-01-03")), ("c4", d("2025-01-03"))]
 
 
@@ -153,3 +153,17 @@ def test_random_histories_match_a_full_build(spark, tmp_path):
         expected = build_report(spark, raw, ins, PARAMS)
         assert _rows(report) == _rows(expected.report), seed
         assert _rows(inc.read_staged_orders(spark, st)) == _rows(expected.staged_orders), seed
+
+
+def test_an_order_moving_out_of_its_only_week_leaves_no_copy(spark, tmp_path):
+    st = inc.IncrementalStore(str(tmp_path))
+    raw = spark.createDataFrame(
+        [
+            ("o1", "c1", ts("2025-01-01 10:00"), 10.0, None, "100.1"),
+            ("o1", "c1", ts("2025-01-08 10:00"), 10.0, None, "200.1"),
+        ],
+        RAW_ORDERS,
+    )
+    for load in ("100.1", "200.1"):
+        inc.merge_orders(spark, st, raw.where(F.col("_dlt_load_id") == load), "Europe/Berlin")
+    assert [(r["order_id"], r["order_date"]) for r in inc.read_staged_orders(spark, st).collect()] == [("o1", d("2025-01-08"))]
