@@ -26,7 +26,7 @@ from adyield.operators import alerts, metrics, quality, report, staging
 from adyield.plans import incremental, refresh
 from adyield.plans.build import ReportBuild, build_report
 from adyield.plans.refresh import publish_build_views, stage_and_keep
-from adyield.session import checkpoint_dir, run_params, table_location
+from adyield.session import run_params, table_location
 from adyield.sources import tables
 from adyield.streaming import staged as streams
 
@@ -484,8 +484,10 @@ def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFram
 # Streaming jobs
 
 
-def _stream_checkpoint(spark: SparkSession, kind: str, source_dir: str) -> str:
-    return os.path.join(checkpoint_dir(spark), f"{kind}_{_source_key(source_dir)}")
+def _stream_checkpoint(st: incremental.IncrementalStore) -> str:
+    """The stream's progress lives beside the state it writes, so the two never part: a
+    checkpoint that outlived its state would skip input the state never received."""
+    return st.path("_stream_checkpoint")
 
 
 def _raw_stream(spark: SparkSession, source_dir: str, table: str, columns) -> DataFrame:
@@ -502,7 +504,7 @@ def stream_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the raw orders into the stored staged orders; returns the table once caught up."""
     st = _state(spark, "stream_orders", source_dir)
     orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
-    streams.stream_staged_orders(spark, st, orders, params(spark).tz, _stream_checkpoint(spark, "stream_orders", source_dir))
+    streams.stream_staged_orders(spark, st, orders, params(spark).tz, _stream_checkpoint(st))
     return incremental.read_staged_orders(spark, st)
 
 
@@ -510,7 +512,7 @@ def stream_staged_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the raw ad figures into the stored staged insights; returns the table once caught up."""
     st = _state(spark, "stream_insights", source_dir)
     insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
-    streams.stream_staged_insights(spark, st, insights, _stream_checkpoint(spark, "stream_insights", source_dir))
+    streams.stream_staged_insights(spark, st, insights, _stream_checkpoint(st))
     return incremental.read_staged_insights(spark, st)
 
 
@@ -520,6 +522,6 @@ def stream_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
     insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
     streams.stream_daily_report(
-        spark, st, orders, insights, params(spark), _stream_checkpoint(spark, "stream_report", source_dir)
+        spark, st, orders, insights, params(spark), _stream_checkpoint(st)
     )
     return spark.read.parquet(st.report)

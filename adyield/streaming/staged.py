@@ -2,7 +2,9 @@
 
 The raw tables are append-only folders of Parquet files (one or more files per load), so
 they are read with Spark's file stream source; the stream checkpoint records which files
-were taken. Each micro-batch is merged into the stored tables with ``foreachBatch`` using
+were taken. Keep that checkpoint beside the stored state it feeds (the ready-made jobs put
+it inside the state folder): a checkpoint that outlived its state would skip input that
+the state never received. Each micro-batch is merged into the stored tables with ``foreachBatch`` using
 the incremental merge, which keeps the newest load per key whatever the arrival order. A
 batch replayed after a failure therefore changes nothing a second time: no row is lost or
 applied twice across restarts.
