@@ -432,7 +432,7 @@ def _new_first_orders(spark: SparkSession, st: IncrementalStore, merge: MergeRes
     added = win.where(F.col("w_customer").isNotNull()).select(
         F.col("w_customer").alias("customer_id"), F.col("w_day").alias("order_date")
     )
-    customers = removed.select("customer_id").union(added.select("customer_id")).distinct().checkpoint(eager=True)
+    customers = removed.select("customer_id").union(added.select("customer_id")).distinct()
     old_first = (
         first_now.select("customer_id", "first_order_date").join(customers, "customer_id", "left_semi").checkpoint(eager=True)
     )
