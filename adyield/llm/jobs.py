@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import chat_format, exact_dedup, mixing, sharding, token_files, url_trust
+from adyield.llm import chat_format, decontaminate, exact_dedup, mixing, resampling, sharding, token_files, url_trust
 from adyield.llm.tables import documents
 from adyield.sources.tables import read_table
 
@@ -57,3 +57,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's shard and slot in a reproducible shuffle with equal row counts."""
     shards = sharding.shuffled_shards(documents(spark, source_dir), SHARDS)
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that read like those labelled good."""
+    return resampling.resampled(documents(spark, source_dir), read_table(spark, source_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The benchmark items that stand in documents, and where."""
+    return decontaminate.overlaps(documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))

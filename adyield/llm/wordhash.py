@@ -39,7 +39,7 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts; a null has no bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -54,7 +54,7 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     The last array has one entry more than there are texts: text i has words first[i] up to
     first[i + 1].
     """
-    raw, offsets = _raw(texts)
+    raw, offsets = text_bytes(texts)
     inside = np.zeros(len(raw) + 2, dtype=bool)
     inside[1:-1] = ~_IS_SPACE[raw]
     begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
