@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adyield.llm.components import components
 from adyield.llm.decontaminate import sent_if_small
+from adyield.llm.packing import packed, packed_schema, unpacked
 from adyield.llm.tables import settled
 from adyield.llm.wordhash import mixed, run_hashes, word_hashes
 
@@ -113,13 +114,7 @@ def _meetings(docs: DataFrame, length: int, percent: int, order: np.ndarray, par
                 lengths = [len(g) for g, _, _ in held]
                 nodes = np.repeat(np.array([n for _, n, _ in held], dtype=np.int64), lengths)
                 sizes = np.repeat(np.array([s for _, _, s in held], dtype=np.int32), lengths)
-                part = (mixed(grams, 3) % np.uint64(parts)).astype(np.int64)
-                by_part = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[by_part], np.arange(parts + 1))
-                for k in np.flatnonzero(np.diff(edges)):
-                    at = by_part[edges[k] : edges[k + 1]]
-                    packed = [pa.array([x[at].tobytes()], pa.binary()) for x in (grams, nodes, sizes)]
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *packed], ["part", "grams", "nodes", "sizes"])
+                yield from packed(grams, (grams, nodes, sizes), parts)
                 held.clear()
 
         count = 0
@@ -137,19 +132,11 @@ def _meetings(docs: DataFrame, length: int, percent: int, order: np.ndarray, par
         yield from flushed()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for batch in batches:
-            for part, *packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if part != current and held:
-                    yield _paired(held, percent)
-                    held = []
-                current = part
-                held.append(packed)
-        if held:
-            yield _paired(held, percent)
+        for columns in unpacked(batches, (np.uint64, np.int64, np.int32)):
+            yield _paired(*columns, percent)
 
-    packed = docs.select("text").mapInArrow(lead, "part int, grams binary, nodes binary, sizes binary")
-    met = packed.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long, a_size int, b_size int, shared int")
+    leading = docs.select("text").mapInArrow(lead, packed_schema(3))
+    met = leading.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long, a_size int, b_size int, shared int")
     pairs = met.groupBy("a", "b", "a_size", "b_size").agg(F.sum("shared").alias("shared"), F.min("shared").alias("least"))
     # Behind the leading n-grams of one of the two, nothing of the other's leading ones is left
     # to count: at most this many more can be shared.
@@ -158,9 +145,8 @@ def _meetings(docs: DataFrame, length: int, percent: int, order: np.ndarray, par
     return pairs.where((F.col("least") == 0) | (F.col("shared") + behind >= needed - 1e-6)).select("a", "b")
 
 
-def _paired(held: list, percent: int) -> pa.RecordBatch:
+def _paired(grams: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, percent: int) -> pa.RecordBatch:
     """Pairs of nodes that meet in this part of the n-grams; ``shared`` is 0 if merely tied."""
-    grams, nodes, sizes = (np.concatenate([np.frombuffer(row[k], dtype=kind) for row in held]) for k, kind in enumerate((np.uint64, np.int64, np.int32)))
     by = np.lexsort((nodes, sizes, grams))
     grams, nodes, sizes = grams[by], nodes[by], sizes[by]
     fresh = np.ones(len(grams), dtype=bool)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import chat_format, decontaminate, exact_dedup, mixing, resampling, sharding, token_files, url_trust
+from adyield.llm import chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_files, url_trust
 from adyield.llm.tables import documents
 from adyield.sources.tables import read_table
 
@@ -67,3 +67,13 @@ def quality_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The benchmark items that stand in documents, and where."""
     return decontaminate.overlaps(documents(spark, source_dir), read_table(spark, source_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return jaccard_join.similar_documents(documents(spark, source_dir))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, and where they stand."""
+    return passages.repeated_passages(documents(spark, source_dir))
