@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adyield.llm.tables import running_sum
-from adyield.llm.wordhash import word_spans
+from adyield.llm.wordhash import text_bytes, word_spans
 from adyield.session import ensure_checkpoint_dir
 
 #: Parquet settings of the files: bytes of a row group, of a page, and of the largest dictionary.
@@ -33,51 +34,68 @@ FILE_OPTIONS = {
     "parquet.writer.version": "v2",
 }
 #: Distinct words whose ids a Python worker keeps for its next texts.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Bytes of text that are split into words at once.
 _SLICE = 8 << 20
 
 
+#: Kinds of bytes: 1 for ASCII letters, 2 for ASCII punctuation, 0 for all that may belong to
+#: what stands beside it: white space, digits, other scripts, and the marks of contractions and
+#: special tokens.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "'|"]] = 2
+_KIND[[c for c in range(128) if chr(c).isalpha()]] = 1
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts piece by piece, for a tokenizer that treats these pieces apart anyway.
 
-    Such a tokenizer gives a text the ids of its words, one after the other. Words repeat, so
-    each distinct word goes through the tokenizer once and its ids are kept.
+    Such a tokenizer drops white space and ignores case, and it never joins letters with other
+    characters. A text's ids are then those of its pieces, one after the other. Pieces repeat,
+    so each distinct one goes through the tokenizer once and its ids are kept.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, np.ndarray] = {}
+        self._known: dict[bytes, bytes] = {}
 
-    def _ids(self, words: list[bytes]) -> list[np.ndarray]:
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        # A special token's string counts as one in its own case only.
+        pieces = [p if b"|" in p else p.lower() for p in pieces]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = [w for w in words if w not in self._known]
+        new = [p for p in dict.fromkeys(pieces) if p not in self._known]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, dtype=np.int32)) for w, e in zip(part, encoded, strict=True))
-        return [self._known[w] for w in words]
+            encoded = self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)
+            self._known.update((p, array("i", e.ids).tobytes()) for p, e in zip(part, encoded, strict=True))
+        return [self._known[p] for p in pieces]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """One list of ids per text, with the end id after each; a null text has no other."""
-        raw, starts, _, first = word_spans(texts)
-        # Each piece runs up to the next word, which leaves white space at its end.
+        raw, words, _, _ = word_spans(texts)
+        kind = _KIND[raw]
+        opens = np.zeros(len(raw), dtype=bool)
+        opens[1:] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+        opens[words] = True
+        starts = np.flatnonzero(opens)
+        first = np.searchsorted(starts, text_bytes(texts)[1])
+        # Each piece runs up to the next one, which leaves white space at its end.
         edges = np.append(starts, len(raw)).astype(np.int64)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(raw))])
         distinct = pieces.dictionary_encode()
-        ids = [*self._ids([w.strip(b" \t\n\r\x0b\f") for w in distinct.dictionary.to_pylist()]), np.array([end_id], dtype=np.int32)]
+        ids = [*self._ids([w.strip(b" \t\n\r\x0b\f") for w in distinct.dictionary.to_pylist()]), array("i", [end_id]).tobytes()]
         # The end id is the last "word" of every text.
         order = np.insert(distinct.indices.to_numpy().astype(np.int64), first[1:], len(ids) - 1)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(lengths) - lengths
         taken = lengths[order]
         ends = np.concatenate([[0], np.cumsum(taken)])
         at = np.arange(ends[-1]) + np.repeat(begins[order] - ends[:-1], taken)
         bounds = ends[first + np.arange(len(first))]
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids)[at]))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)[at]))
 
 
 _encoders: dict[str, WordEncoder] = {}
