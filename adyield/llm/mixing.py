@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from adyield.llm.tables import settled, uniform
@@ -23,7 +24,7 @@ from adyield.llm.wordhash import word_spans
 RANK_STEPS = 4096
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """The number of words, runs of characters other than ASCII white space; 0 for a null."""
     return pa.array(np.diff(word_spans(texts)[-1]))
