@@ -27,7 +27,7 @@ from adyield.plans import incremental, refresh
 from adyield.plans.build import ReportBuild, build_report
 from adyield.plans.refresh import publish_build_views, stage_and_keep
 from adyield.session import run_params, table_location
-from adyield.sources import tables
+from adyield.sources import store, tables
 from adyield.streaming import staged as streams
 
 DEFAULT_RUN = RunParams(
@@ -388,16 +388,21 @@ def refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.report
 
 
+#: Where the morning job keeps a report that hasn't passed the checks.
+UNCHECKED_REPORT = "report_unchecked"
+
+
 def daily_roas_alert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The morning job over a report freshly stored from these tables.
+    """The morning job: judges yesterday from the stored report.
 
-    The report is stored without the refresh's checks so the alert always has a table to
-    read; ``checked_daily_refresh`` is the gated run.
+    The report that passed the refresh's checks is read and never written here. Where none has
+    passed yet, the job reads an unchecked report, which it stores as a table of its own.
     """
-    p = params(spark)
     report_location, outbox_location = _locations(spark)
-    refresh.store_report(_build(spark, source_dir).report, report_location)
-    return refresh.daily_roas_alert(spark, p, report_location, outbox_location)
+    if store.read_table(spark, report_location) is None:
+        report_location = table_location(spark, UNCHECKED_REPORT)
+        refresh.store_report(_build(spark, source_dir).report, report_location)
+    return refresh.daily_roas_alert(spark, params(spark), report_location, outbox_location)
 
 
 def checked_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,50 +31,38 @@ def first_order_per_customer(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-#: How many of the busiest customers are spread over several join partitions.
-HOT_CUSTOMERS = 1000
-#: Over how many join partitions the orders of one busy customer (and the guests) spread.
-SPREAD = 32
+#: A customer with more orders than this has them joined in several tasks, so many in each.
+ORDERS_PER_TASK = 1_000_000
+#: Guests' orders, which have no customer to meet, are dealt over so many join keys.
+GUEST_KEYS = 4096
 
 
-def orders_with_first_order(
-    staged_orders: DataFrame, hot_customers: int = HOT_CUSTOMERS, spread: int = SPREAD
-) -> DataFrame:
+def orders_with_first_order(staged_orders: DataFrame, orders_per_task: int = ORDERS_PER_TASK) -> DataFrame:
     """Staged orders with their customer's first order day; guests keep a NULL day.
 
-    One aggregation per customer yields both the first order day and the number of orders.
-    The join is salted for the ``hot_customers`` busiest customers (a list of bounded size):
-    their orders get a salt from a hash of the order id and their first-order row is
-    repeated once per salt, so one account holding a large share of all orders spreads over
-    ``spread`` partitions instead of one. Guests, whose NULL key never matches, are spread
-    the same way. Every other order keeps salt 0, so the extra rows on the customer side are
-    at most ``hot_customers * spread``.
+    One aggregation per customer yields both the first order day and the number of orders. A
+    busy customer's orders get a part number from a hash of the order id, and their first-order
+    row is repeated once per part. How many parts there are follows from the customer's own
+    number of orders, so both sides agree. Every other customer has the one part 0.
     """
     cols = ["order_id", "customer_id", "order_date", "order_value_eur", "discount_code"]
     per_customer = (
         identified_orders(staged_orders)
         .groupBy("customer_id")
         .agg(F.min("order_date").alias("first_order_date"), F.count(F.lit(1)).alias("n_orders"))
+        .withColumn("__parts", F.ceil(F.col("n_orders") / F.lit(orders_per_task)))
     )
-    hot = F.broadcast(
-        per_customer.orderBy(F.col("n_orders").desc()).limit(hot_customers).select(
-            "customer_id", F.lit(True).alias("__hot")
-        )
-    )
-    spread_salt = F.pmod(F.xxhash64(F.col("order_id")), F.lit(spread)).cast("int")
+    busy = per_customer.where(F.col("__parts") > 1).select("customer_id", "__parts")
+    parts = F.when(F.col("customer_id").isNull(), F.lit(GUEST_KEYS)).otherwise(F.coalesce("__parts", F.lit(1)))
     orders = (
         staged_orders.select(*cols)
-        .join(hot, "customer_id", "left")
-        .withColumn(
-            "__salt",
-            F.when(F.col("__hot") | F.col("customer_id").isNull(), spread_salt).otherwise(F.lit(0)),
-        )
+        .join(busy, "customer_id", "left")
+        .withColumn("__part", F.pmod(F.xxhash64("order_id"), parts))
     )
-    salts = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
-    first = per_customer.join(hot, "customer_id", "left").select(
-        "customer_id", "first_order_date", F.explode(salts).alias("__salt")
+    first = per_customer.select(
+        "customer_id", "first_order_date", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1)).alias("__part")
     )
-    return orders.join(first, ["customer_id", "__salt"], "left").select(*cols, "first_order_date")
+    return orders.join(first, ["customer_id", "__part"], "left").select(*cols, "first_order_date")
 
 
 def _order_day_measures(staged_orders: DataFrame) -> DataFrame:

@@ -93,7 +93,8 @@ def daily_roas_alert(
     """Judge yesterday from the stored report and put its message into the outbox.
 
     Returns zero rows for ``no_action``, else one row (report_date, action, text, payload),
-    which is also stored under this run's ``as_of``; a rerun replaces it.
+    which is also stored under this run's ``as_of``; a rerun replaces it, or takes it back if
+    there is nothing to tell any more.
     """
     as_of = params.resolved_as_of()
     yesterday = params.yesterday()
@@ -104,6 +105,7 @@ def daily_roas_alert(
     classified = alerts.classify_days(day, alerts.report_yesterday(stored, as_of), params.threshold)
     messages = alerts.route_alerts(classified, params.threshold, params.report_table)
     if messages.isEmpty():
+        store.withdraw_outbox_entry(spark, outbox_location, as_of)
         return messages
     store.write_outbox(messages, outbox_location, as_of)
     entry = store.read_outbox(spark, outbox_location)

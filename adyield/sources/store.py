@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adyield.session import ensure_checkpoint_dir
+
 OUTBOX_SCHEMA = T.StructType(
     [
         T.StructField("report_date", T.DateType()),
@@ -24,10 +26,18 @@ OUTBOX_SCHEMA = T.StructType(
     ]
 )
 
+#: The action of an entry whose message a rerun has taken back.
+WITHDRAWN = "withdrawn"
+
 
 def write_report(report: DataFrame, location: str) -> None:
-    """Replace the stored report in full; it is unpartitioned and one file suffices."""
-    report.coalesce(1).write.mode("overwrite").parquet(location)
+    """Replace the stored report in full; it is unpartitioned and one file suffices.
+
+    The new report is computed and checkpointed before the old one is touched, so a failed
+    computation leaves the stored report as it was.
+    """
+    ensure_checkpoint_dir(report.sparkSession)
+    report.checkpoint().coalesce(1).write.mode("overwrite").parquet(location)
 
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -55,7 +65,16 @@ def write_outbox(messages: DataFrame, location: str, as_of: dt.date) -> None:
 
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame | None:
-    return read_table(spark, location)
+    """All stored messages, or None when nothing has been stored there yet."""
+    stored = read_table(spark, location)
+    return None if stored is None else stored.where(F.col("action") != WITHDRAWN)
+
+
+def withdraw_outbox_entry(spark: SparkSession, location: str, as_of: dt.date) -> None:
+    """Replace the run day's stored message, if there is one, by a mark that readers skip."""
+    stored = read_outbox(spark, location)
+    if stored is not None and not stored.where(F.col("as_of") == F.lit(as_of.isoformat())).isEmpty():
+        write_outbox(spark.createDataFrame([(None, WITHDRAWN, None, None)], OUTBOX_SCHEMA), location, as_of)
 
 
 def publish_views(relations: dict[str, DataFrame]) -> list[str]:

@@ -1,6 +1,7 @@
 """Small raw tables built by the tests, including odd rows.
 
-All ids, codes and amounts here are made up for the tests.
+The orders and ad figures of the four-day example are a common worked example of this report;
+all other ids, codes and amounts are made up for the tests.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Alert decisions, message texts and the morning job over a stored report.
 
-All figures here are made up for the tests.
+The decision cases are the usual worked cases of this alert; other figures are made up.
 """
 
 from __future__ import annotations

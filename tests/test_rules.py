@@ -219,8 +219,8 @@ def test_orders_with_first_order_splits_hot_customers(spark):
     rows += [("c1", "cold", ts("2025-01-05 10:00"), 2.0, None, "1.1"), ("c2", "cold", ts("2025-01-03 10:00"), 2.0, None, "1.1")]
     rows += [("g1", None, ts("2025-01-04 10:00"), 3.0, None, "1.1")]
     staged = staging.stage_orders(orders(spark, rows), "Europe/Berlin")
-    for hot_customers in (0, 1, 5):
-        got = {r["order_id"]: r["first_order_date"] for r in orders_with_first_order(staged, hot_customers).collect()}
+    for orders_per_task in (1, 2, 1000):
+        got = {r["order_id"]: r["first_order_date"] for r in orders_with_first_order(staged, orders_per_task).collect()}
         expected = {oid: (None if cust is None else min(dt.date.fromisoformat(str(c[2].date())) for c in rows if c[1] == cust)) for oid, cust, *_ in rows}
         assert got == expected
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from adyield import jobs
 from adyield.config import RunParams
+from adyield.operators.report import REPORT_SCHEMA
 from adyield.plans import refresh
 from adyield.sources import store
+from datadir import data_root
 from fixtures import golden_insights, golden_orders
 
 # Newest golden loads: orders 2025-01-04 06:00 UTC, ad figures 2025-01-05 06:00 UTC.
@@ -75,10 +80,7 @@ def test_checked_run_stops_at_a_stale_source(spark, tmp_path):
 
 
 def test_command_line_runs_a_job(spark, tmp_path):
-    import os
-
     from adyield.__main__ import main
-    from datadir import data_root
 
     folder = os.path.join(data_root(), "sf0.001")
     out = str(tmp_path / "out")
@@ -87,3 +89,34 @@ def test_command_line_runs_a_job(spark, tmp_path):
     finally:
         spark.conf.unset("adyield.as_of")
     assert spark.read.parquet(out).count() == 7
+
+
+def test_rerun_takes_back_a_message_that_no_longer_holds(spark, tmp_path):
+    report_at, outbox = _locations(tmp_path)
+    refresh.checked_daily_refresh(spark, golden_orders(spark), golden_insights(spark), PARAMS, report_at, outbox)
+    assert store.read_outbox(spark, outbox).count() == 1
+    corrected = spark.read.parquet(report_at).withColumn("orders", F.lit(3).cast("long")).withColumn("blended_roas", F.lit(9).cast("decimal(38,9)"))
+    store.write_report(corrected, report_at)
+    assert refresh.daily_roas_alert(spark, PARAMS, report_at, outbox).isEmpty()
+    assert store.read_outbox(spark, outbox).isEmpty()
+
+
+def test_failed_report_leaves_the_stored_one(spark, tmp_path):
+    report_at, _ = _locations(tmp_path)
+    store.write_report(spark.range(4), report_at)
+    with pytest.raises(Exception, match="made to fail"):
+        store.write_report(spark.range(4).select(F.raise_error(F.lit("made to fail")).alias("id")), report_at)
+    assert spark.read.parquet(report_at).count() == 4
+
+
+def test_morning_job_leaves_the_checked_report_alone(spark, store_dir_with_report):
+    folder, report_at = store_dir_with_report
+    jobs.daily_roas_alert(spark, folder)
+    assert spark.read.parquet(report_at).count() == 0
+
+
+@pytest.fixture()
+def store_dir_with_report(spark, store):
+    report_at = os.path.join(store, "report_daily")
+    spark.createDataFrame([], REPORT_SCHEMA).write.parquet(report_at)
+    yield os.path.join(data_root(), "sf0.001"), report_at
