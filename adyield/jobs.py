@@ -428,24 +428,23 @@ INCREMENTAL_SPLIT = 1767225600
 
 
 #: Layout version of the stored incremental and streaming state.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
-def _source_key(source_dir: str) -> str:
-    """Identity of a source folder for stored state: its path, and for a local folder the
-    names, sizes and modification times of its raw tables, so replaced inputs get new state."""
-    parts = [STATE_VERSION, os.path.abspath(source_dir)]
-    if os.path.isdir(source_dir):
-        for name in sorted(os.listdir(source_dir)):
-            if name.startswith((tables.ORDERS_TABLE, tables.INSIGHTS_TABLE)):
-                info = os.stat(os.path.join(source_dir, name))
-                parts.append(f"{name}:{info.st_size}:{int(info.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+def _source_key(spark: SparkSession, source_dir: str) -> str:
+    """What stored state belongs to: its layout, the source folder and the time zone.
+
+    New load files don't change it, so state is carried on. After raw tables were replaced, set
+    ``adyield.state_label`` to a new value to begin anew.
+    """
+    folder = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    parts = [STATE_VERSION, folder, params(spark).tz, spark.conf.get("adyield.state_label", "")]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:12]
 
 
 def _state(spark: SparkSession, kind: str, source_dir: str) -> incremental.IncrementalStore:
     """Stored state of one kind of job for one source folder, so inputs never mix."""
-    return incremental.IncrementalStore(table_location(spark, f"{kind}_{_source_key(source_dir)}"))
+    return incremental.IncrementalStore(table_location(spark, f"{kind}_{_source_key(spark, source_dir)}"))
 
 
 def upsert_staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -499,8 +498,8 @@ def _raw_stream(spark: SparkSession, source_dir: str, table: str, columns) -> Da
     """A raw table as a stream: a folder of load files directly, a single file via its folder."""
     location = tables.table_path(source_dir, table)
     name = os.path.basename(location)
-    files = spark.read.parquet(location).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    row = spark.read.parquet(location).select("_metadata.file_path").first()
+    if row is None or row[0].endswith("/" + name):
         return streams.raw_stream(spark, source_dir, columns, file_pattern=name)
     return streams.raw_stream(spark, location, columns)
 
@@ -526,7 +525,6 @@ def stream_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     st = _state(spark, "stream_report", source_dir)
     orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
     insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
-    streams.stream_daily_report(
-        spark, st, orders, insights, params(spark), _stream_checkpoint(st)
-    )
-    return spark.read.parquet(st.report)
+    streams.stream_daily_report(spark, st, orders, insights, params(spark), _stream_checkpoint(st))
+    # Without new rows no batch runs, but the calendar may have moved on.
+    return incremental.write_stored_report(spark, st, params(spark))

@@ -7,7 +7,13 @@ Stored state lives under one root folder:
 - ``first_orders``: each customer's first order day, partitioned by its week;
 - ``daily_orders`` and ``daily_spend``: one row per day;
 - ``report_daily``: the report, rebuilt from the two day tables (one row per day);
-- ``package_log``: an append-only record of which load packages were merged and reported.
+- ``package_log``: an append-only record of which load packages were started, merged and
+  reported.
+
+The tables by week are never overwritten. A merge writes the weeks it changes to a folder of its
+own, and a short record then names that folder as the current one for these weeks. Up to the
+record, readers see the old rows; from it on, the new ones. Folders that no week uses any more
+are listed by ``superseded_folders``, for the operator to remove.
 
 A merge keeps, per key, the row with the highest load number using the same rule as the
 batch staging, so merging packages one by one, in groups or in any order gives exactly the
@@ -16,15 +22,17 @@ an old or a new version of a merged key are rewritten (a daily package mostly to
 four to five weeks: late orders and ad corrections reach back about a month);
 daily measures are recomputed only for the days of those versions and for the old and new
 first-order days of the customers involved (a late order
-can move a customer's first day and with it new-customer counts on two days). If a run stops
-between merging and reporting, the next run notices it in the package log and rebuilds the
-derived tables from the stored staged tables.
+can move a customer's first day and with it new-customer counts on two days). A package is logged
+as started before its merge writes. If a run stops anywhere from there to the report, the next run
+finds a package that was started and never reported, and rebuilds the derived tables from the
+stored staged tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -54,11 +62,12 @@ from adyield.sources import store
 #: package touches about a month of days (late orders, edits, ad corrections), so weekly
 #: partitions rewrite about that month and not more, with about 52 partition folders a year.
 PERIOD = "_week"
-#: Flag of the one placeholder row written into every rewritten partition. Dynamic partition
-#: overwrite only replaces partitions present in the written rows, so a week whose last row
-#: moved away would otherwise keep its stale rows; readers of the state drop placeholders.
-PLACEHOLDER = "_placeholder"
+#: The week of rows without a day.
+NO_WEEK = dt.date(1970, 1, 5)
+#: Partition column above the weeks: the folder of the merge that wrote them.
+FOLDER = "merge"
 
+STARTED = "started"
 MERGED = "merged"
 REPORTED = "reported"
 
@@ -69,6 +78,14 @@ LOG_SCHEMA = T.StructType(
         T.StructField("step", T.StringType()),
     ]
 )
+#: Which folder holds a week's rows; the highest number counts.
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField(PERIOD, T.DateType()),
+        T.StructField("number", T.LongType()),
+        T.StructField(FOLDER, T.StringType()),
+    ]
+)
 _LOAD_T = T.DecimalType(18, 8)
 STAGED_ORDER_SCHEMA = T.StructType(
     [
@@ -79,7 +96,6 @@ STAGED_ORDER_SCHEMA = T.StructType(
         T.StructField("discount_code", T.StringType()),
         T.StructField(LOAD_COL, _LOAD_T),
         T.StructField("order_date", T.DateType()),
-        T.StructField(PLACEHOLDER, T.BooleanType()),
         T.StructField(PERIOD, T.DateType()),
     ]
 )
@@ -91,7 +107,6 @@ STAGED_INSIGHT_SCHEMA = T.StructType(
         T.StructField("clicks", T.LongType()),
         T.StructField(LOAD_COL, _LOAD_T),
         T.StructField("spend_date", T.DateType()),
-        T.StructField(PLACEHOLDER, T.BooleanType()),
         T.StructField(PERIOD, T.DateType()),
     ]
 )
@@ -99,7 +114,6 @@ FIRST_ORDER_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
         T.StructField("first_order_date", T.DateType()),
-        T.StructField(PLACEHOLDER, T.BooleanType()),
         T.StructField(PERIOD, T.DateType()),
     ]
 )
@@ -185,11 +199,11 @@ def pending_packages(
 
 
 def unreported_packages(spark: SparkSession, st: IncrementalStore) -> bool:
-    """True when a previous run merged packages but stopped before updating the report."""
+    """True when an earlier run began to merge packages but stopped before updating the report."""
     log = read_log(spark, st)
-    merged = log.where(F.col("step") == MERGED).select("source", "load_id")
+    begun = log.where(F.col("step").isin(STARTED, MERGED)).select("source", "load_id")
     reported = log.where(F.col("step") == REPORTED).select("source", "load_id")
-    return merged.join(reported, ["source", "load_id"], "left_anti").limit(1).count() > 0
+    return not begun.join(reported, ["source", "load_id"], "left_anti").isEmpty()
 
 
 def _package_rows(raw: DataFrame, load_ids: Sequence[str]) -> DataFrame:
@@ -209,11 +223,11 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema: T.StructType) -
 
 
 def _with_period(df: DataFrame, day_col: str) -> DataFrame:
-    return df.withColumn(PERIOD, F.trunc(F.col(day_col), "week"))
+    return df.withColumn(PERIOD, F.coalesce(F.trunc(F.col(day_col), "week"), F.lit(NO_WEEK)))
 
 
 def _periods(days: list) -> list:
-    return sorted({d - dt.timedelta(days=d.weekday()) for d in days if d is not None})
+    return sorted({NO_WEEK if d is None else d - dt.timedelta(days=d.weekday()) for d in days})
 
 
 def _by_period(df: DataFrame) -> DataFrame:
@@ -221,39 +235,61 @@ def _by_period(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", PERIOD)
 
 
-def _overwrite_partitions(df: DataFrame, location: str, periods: list) -> None:
-    """Replace exactly the week partitions ``periods``; other weeks stay as they are.
+def _current_folders(spark: SparkSession, location: str) -> dict[dt.date, tuple[int, str]]:
+    """The number and name of the folder that holds each stored week; bounded by the calendar."""
+    record = store.read_table(spark, f"{location}_current", CURRENT_SCHEMA)
+    if record is None:
+        return {}
+    newest = record.groupBy(PERIOD).agg(F.max(F.struct("number", FOLDER)).alias("newest"))
+    return {r[PERIOD]: (r["number"], r[FOLDER]) for r in newest.select(PERIOD, "newest.*").collect()}
+
+
+def _write_weeks(df: DataFrame, location: str) -> str:
+    """Write rows by week to a new folder of the table, which no reader sees yet."""
+    folder = uuid.uuid4().hex
+    _by_period(df).write.partitionBy(PERIOD).parquet(os.path.join(location, f"{FOLDER}={folder}"))
+    return folder
+
 
-    One placeholder row per week makes every listed week part of the write, also a week
-    left without rows.
+def _make_current(spark: SparkSession, location: str, folder: str, periods: list) -> None:
+    """Let readers take exactly the weeks ``periods`` from a folder, also those without rows."""
+    number = 1 + max((n for n, _ in _current_folders(spark, location).values()), default=0)
+    rows = spark.createDataFrame([(p, number, folder) for p in periods], CURRENT_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{location}_current")
+
+
+def _replace_weeks(df: DataFrame, location: str, periods: list) -> None:
+    """Replace exactly the weeks ``periods``; a stop at any point leaves all old or all new rows."""
+    _make_current(df.sparkSession, location, _write_weeks(df, location), periods)
+
+
+def superseded_folders(spark: SparkSession, location: str) -> DataFrame:
+    """Folders of a stored table that hold no week's current rows: (merge,).
+
+    Remove them while no merge runs and no job reads the table.
     """
-    rows = df.withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
-    markers = df.sparkSession.createDataFrame([(p,) for p in periods], f"{PERIOD} date").select(
-        *[
-            F.lit(True).alias(c) if c == PLACEHOLDER else F.col(PERIOD) if c == PERIOD else F.lit(None).cast(t).alias(c)
-            for c, t in rows.dtypes
-        ]
-    )
-    (
-        _by_period(rows.unionByName(markers))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PERIOD)
-        .parquet(location)
-    )
+    record = store.read_table(spark, f"{location}_current", CURRENT_SCHEMA)
+    if record is None:
+        return spark.createDataFrame([], f"{FOLDER} string")
+    newest = record.groupBy(PERIOD).agg(F.max(F.struct("number", FOLDER)).alias("newest"))
+    return record.select(FOLDER).distinct().join(newest.select(f"newest.{FOLDER}"), FOLDER, "left_anti")
 
 
 def _read_state(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame | None:
-    """A stored state table without its placeholder rows, or None before the first write."""
-    df = store.read_table(spark, location, schema)
-    if df is None:
+    """A stored table by week, or None before the first write."""
+    current = _current_folders(spark, location)
+    if not current:
         return None
-    return df.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER)
+    folders = sorted({folder for _, folder in current.values()})
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField(FOLDER, T.StringType())]))
+    rows = reader.option("basePath", location).parquet(*[os.path.join(location, f"{FOLDER}={f}") for f in folders])
+    week = F.concat_ws(" ", FOLDER, F.col(PERIOD).cast("string"))
+    return rows.where(week.isin([f"{folder} {period}" for period, (_, folder) in current.items()])).drop(FOLDER)
 
 
 def _state_or_empty(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     df = _read_state(spark, location, schema)
-    return df if df is not None else _empty(spark, schema).drop(PLACEHOLDER)
+    return _or_empty(spark, df, schema)
 
 
 def merge_partitioned(
@@ -268,17 +304,17 @@ def merge_partitioned(
     """Merge cleaned rows (with ``_load_number``) into a table partitioned by week.
 
     The winner per key is the highest load number (ties broken as in batch staging). Only
-    weeks that hold a prior or a new version of a merged key are rewritten. Inputs of the
-    rewrite are checkpointed first, since the write replaces files they are read from.
+    weeks that hold a prior or a new version of a merged key are rewritten. The merged versions
+    are checkpointed, since several later steps read them.
     """
-    columns = [c for c in schema.fieldNames() if c not in (PERIOD, PLACEHOLDER)]
+    columns = [c for c in schema.fieldNames() if c != PERIOD]
     incoming = dedupe(rows.select(*columns)).checkpoint(eager=True)
     current = _read_state(spark, location, schema)
     if current is None:
         # Nothing stored yet: the newest incoming version of each key is the winner.
         days = [r[0] for r in incoming.select(day_col).distinct().collect()]
         if days:
-            _overwrite_partitions(_with_period(incoming, day_col), location, _periods(days))
+            _replace_weeks(_with_period(incoming, day_col), location, _periods(days))
         return MergeResult(_empty(spark, schema).select(*columns), incoming, days)
     # A narrow scan of keys and weeks finds where prior versions live; whole rows are then
     # read only from those weeks. The week list is bounded by the calendar.
@@ -297,8 +333,7 @@ def merge_partitioned(
         return MergeResult(previous, winners, days)
     kept = current.where(F.col(PERIOD).isin(_periods(days))).select(*columns)
     kept = kept.join(winners.select(*keys), list(keys), "left_anti")
-    rewritten = _with_period(kept.unionByName(winners), day_col).checkpoint(eager=True)
-    _overwrite_partitions(rewritten, location, _periods(days))
+    _replace_weeks(_with_period(kept.unionByName(winners), day_col), location, _periods(days))
     return MergeResult(previous, winners, days)
 
 
@@ -334,21 +369,23 @@ def upsert_packages(
     raw: DataFrame,
     source: str,
     merge,
-    packages_per_commit: int = 1,
+    packages_per_commit: int | None = 1,
     below: float | None = None,
 ) -> list[MergeResult]:
     """Merge pending packages of one source in ascending load number.
 
-    Each commit merges up to ``packages_per_commit`` packages, writes the merged table and
-    records the packages as merged. Since the newest load wins per key whatever the order
+    Each commit merges up to ``packages_per_commit`` packages (None: all that are pending), writes
+    the merged table and records the packages as merged. Since the newest load wins per key whatever the order
     of merging, a commit of several packages stores exactly what merging them one at a time
     would; the grouping only saves jobs when catching up on a long history.
     """
     ensure_checkpoint_dir(spark)
     pending = pending_packages(spark, raw, source, st, below)
+    size = packages_per_commit or max(1, len(pending))
     results = []
-    for i in range(0, len(pending), max(1, packages_per_commit)):
-        group = pending[i : i + max(1, packages_per_commit)]
+    for i in range(0, len(pending), size):
+        group = pending[i : i + size]
+        append_log(spark, st, source, group, STARTED)
         results.append(merge(_package_rows(raw, group)))
         append_log(spark, st, source, group, MERGED)
     return results
@@ -398,8 +435,9 @@ def rebuild_derived(spark: SparkSession, st: IncrementalStore) -> None:
     """Recompute first orders and both day tables from the stored staged tables."""
     staged = read_staged_orders(spark, st)
     first = first_order_per_customer(staged).checkpoint(eager=True)
-    rows = _with_period(first, "first_order_date").withColumn(PLACEHOLDER, F.lit(None).cast("boolean"))
-    _by_period(rows).write.mode("overwrite").partitionBy(PERIOD).parquet(st.first_orders)
+    days = [r[0] for r in first.select("first_order_date").distinct().collect()]
+    stored = _current_folders(spark, st.first_orders)
+    _replace_weeks(_with_period(first, "first_order_date"), st.first_orders, sorted({*_periods(days), *stored}))
     daily_orders(staged, first).coalesce(1).write.mode("overwrite").parquet(st.daily_orders)
     daily_ad_spend(read_staged_insights(spark, st)).coalesce(1).write.mode("overwrite").parquet(st.daily_spend)
 
@@ -485,8 +523,7 @@ def update_orders_derived(spark: SparkSession, st: IncrementalStore, merges: lis
                 .select("customer_id", "first_order_date")
                 .join(customers, "customer_id", "left_anti")
             )
-            rewritten = _with_period(kept.unionByName(new_first), "first_order_date").checkpoint(eager=True)
-            _overwrite_partitions(rewritten, st.first_orders, _periods(changed))
+            _replace_weeks(_with_period(kept.unionByName(new_first), "first_order_date"), st.first_orders, _periods(changed))
         first_days |= set(changed)
     days = sorted({d for m in merges for d in m.days} | first_days)
     staged = _state_or_empty(spark, st.staged_orders, STAGED_ORDER_SCHEMA)
@@ -521,7 +558,7 @@ def refresh_incremental(
     raw_orders: DataFrame,
     raw_insights: DataFrame,
     params: RunParams,
-    packages_per_commit: int = 1_000_000,
+    packages_per_commit: int | None = None,
     below: float | None = None,
 ) -> DataFrame:
     """Bring the stored report up to date with all packages not merged yet.

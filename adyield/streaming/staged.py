@@ -11,8 +11,8 @@ applied twice across restarts.
 
 The report stream reads both raw tables in one query (one checkpoint, one writer of the
 stored report): each batch is split by source, merged, and the affected days of the report
-are recomputed. If a batch stopped between merging and reporting, the next batch notices it
-in the package log and rebuilds the derived tables from the stored staged tables.
+are recomputed. A batch is logged as started before it is merged. If it stopped before its report,
+the next run of it notices that in the package log and rebuilds the derived tables from the stored staged tables.
 """
 
 from __future__ import annotations
@@ -114,6 +114,7 @@ def apply_report_batch(spark: SparkSession, st: inc.IncrementalStore, batch: Dat
     first_run = inc.store.read_table(spark, st.daily_orders, inc.DAILY_ORDER_SCHEMA) is None
     orders = batch.where(F.col("kind") == "orders").select("o.*")
     insights = batch.where(F.col("kind") == "insights").select("i.*")
+    inc.append_log(spark, st, STREAM_SOURCE, marker, inc.STARTED)
     order_merge = inc.merge_orders(spark, st, orders, params.tz)
     spend_merge = inc.merge_insights(spark, st, insights)
     inc.append_log(spark, st, STREAM_SOURCE, marker, inc.MERGED)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from adyield.config import INSIGHTS_SOURCE, ORDERS_SOURCE, RunParams
@@ -167,3 +168,42 @@ def test_an_order_moving_out_of_its_only_week_leaves_no_copy(spark, tmp_path):
     for load in ("100.1", "200.1"):
         inc.merge_orders(spark, st, raw.where(F.col("_dlt_load_id") == load), "Europe/Berlin")
     assert [(r["order_id"], r["order_date"]) for r in inc.read_staged_orders(spark, st).collect()] == [("o1", d("2025-01-08"))]
+
+
+@pytest.mark.parametrize(
+    ("step", "call"),
+    [("_write_weeks", 1), ("_make_current", 1), ("_replace_day_rows", 1)],
+)
+def test_a_stop_after_any_write_is_repaired(spark, tmp_path, monkeypatch, step, call):
+    # o1 changes its day and o3 its customer, so both old and new days must be revised.
+    moved = [("o1", "c1", ts("2025-01-05 10:00"), 12.0, None, "200.5"), ("o3", "c9", ts("2025-01-02 09:00"), 5.0, None, "400.1")]
+    raw = _orders(spark).unionByName(spark.createDataFrame(moved, RAW_ORDERS))
+    st = inc.IncrementalStore(str(tmp_path))
+    inc.refresh_incremental(spark, st, raw, _insights(spark), PARAMS, below=150)
+    original, calls = getattr(inc, step), []
+
+    def stops(*args, **kwargs):
+        result = original(*args, **kwargs)
+        calls.append(step)
+        if len(calls) == call:
+            raise RuntimeError("stopped here")
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(inc, step, stops)
+        with pytest.raises(RuntimeError, match="stopped here"):
+            inc.refresh_incremental(spark, st, raw, _insights(spark), PARAMS)
+    report = inc.refresh_incremental(spark, st, raw, _insights(spark), PARAMS)
+    expected = build_report(spark, raw, _insights(spark), PARAMS)
+    assert _rows(report) == _rows(expected.report)
+    assert _rows(inc.read_staged_orders(spark, st)) == _rows(expected.staged_orders)
+
+
+def test_only_folders_without_current_weeks_are_superseded(spark, tmp_path):
+    st = inc.IncrementalStore(str(tmp_path))
+    raw = _orders(spark)
+    assert inc.superseded_folders(spark, st.staged_orders).isEmpty()
+    for load in ("100.1", "100.1"):
+        inc.merge_orders(spark, st, raw.where(F.col("_dlt_load_id") == load), "Europe/Berlin")
+    [old] = inc.superseded_folders(spark, st.staged_orders).collect()
+    assert old[0] not in {folder for _, folder in inc._current_folders(spark, st.staged_orders).values()}
