@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from adyield.config import INSIGHTS_SOURCE, ORDERS_SOURCE, RunParams
 from adyield.functions.columns import format_eur as eur
 from adyield.functions.columns import format_number_de as num
-from adyield.operators import alerts, metrics, quality, report, staging
+from adyield.operators import alerts, budget, metrics, quality, report, staging
 from adyield.plans import incremental, refresh
 from adyield.plans.build import ReportBuild, build_report
 from adyield.plans.refresh import publish_build_views, stage_and_keep
@@ -229,6 +229,25 @@ def report_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return report.report_by_date(daily_report(spark, source_dir))
 
 
+def weekly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily report rolled up to ISO weeks."""
+    return budget.weekly_report(daily_report(spark, source_dir))
+
+
+def report_from_completed_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily report without the rows of load packages that never completed."""
+    packages = tables.read_load_packages(spark, source_dir).where("status = 0")
+    loads = packages.select(F.col("load_id").alias("_dlt_load_id"))
+    raw = [read(spark, source_dir).join(loads, "_dlt_load_id", "left_semi") for read in (_raw_orders, _raw_insights)]
+    return build_report(spark, *raw, params(spark)).report
+
+
+def cohort_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's new customers have brought since, against that month's ad spend."""
+    build = _build(spark, source_dir)
+    return budget.cohort_payback(build.staged_orders, build.daily_spend, params(spark).resolved_as_of())
+
+
 def format_number_de(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report ratios as German display text."""
     return daily_report(spark, source_dir).select(
