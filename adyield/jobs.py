@@ -381,9 +381,10 @@ def source_freshness_by_load_time(spark: SparkSession, source_dir: str) -> DataF
 # Stored tables and whole runs
 
 
-def _locations(spark: SparkSession) -> tuple[str, str]:
-    p = params(spark)
-    return table_location(spark, p.report_table), table_location(spark, OUTBOX_TABLE)
+def _locations(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Where the report and the alerts of one source folder are stored, so sources never mix."""
+    key = _source_key(spark, source_dir)
+    return table_location(spark, f"{params(spark).report_table}_{key}"), table_location(spark, f"{OUTBOX_TABLE}_{key}")
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,7 +401,7 @@ def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nightly build: stage, check, build and (if the checks allow) store the report."""
-    report_location, _ = _locations(spark)
+    report_location, _ = _locations(spark, source_dir)
     result = refresh.refresh_report(
         spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), params(spark), report_location
     )
@@ -414,19 +415,19 @@ UNCHECKED_REPORT = "report_unchecked"
 def daily_roas_alert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The morning job: judges yesterday from the stored report.
 
-    The report that passed the refresh's checks is read and never written here. Where none has
-    passed yet, the job reads an unchecked report, which it stores as a table of its own.
+    The report of this source folder that passed the refresh's checks is read and never written
+    here. Where none has passed yet, the job reads an unchecked report, which it stores as a table of its own.
     """
-    report_location, outbox_location = _locations(spark)
+    report_location, outbox_location = _locations(spark, source_dir)
     if store.read_table(spark, report_location) is None:
-        report_location = table_location(spark, UNCHECKED_REPORT)
+        report_location = table_location(spark, f"{UNCHECKED_REPORT}_{_source_key(spark, source_dir)}")
         refresh.store_report(_build(spark, source_dir).report, report_location)
     return refresh.daily_roas_alert(spark, params(spark), report_location, outbox_location)
 
 
 def checked_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Freshness gate, build, checks; publish report and alert only if nothing failed."""
-    report_location, outbox_location = _locations(spark)
+    report_location, outbox_location = _locations(spark, source_dir)
     return refresh.checked_daily_refresh(
         spark,
         _raw_orders(spark, source_dir),

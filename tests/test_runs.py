@@ -117,6 +117,26 @@ def test_morning_job_leaves_the_checked_report_alone(spark, store_dir_with_repor
 
 @pytest.fixture()
 def store_dir_with_report(spark, store):
-    report_at = os.path.join(store, "report_daily")
+    folder = os.path.join(data_root(), "sf0.001")
+    report_at, _ = jobs._locations(spark, folder)
     spark.createDataFrame([], REPORT_SCHEMA).write.parquet(report_at)
-    yield os.path.join(data_root(), "sf0.001"), report_at
+    yield folder, report_at
+
+
+def test_morning_job_judges_its_own_source(spark, store, tmp_path):
+    settings = {"adyield.start_date": "2025-01-01", "adyield.as_of": "2025-01-05", "adyield.now": "2025-01-05T07:00:00Z"}
+    told, quiet = str(tmp_path / "told"), str(tmp_path / "quiet")
+    for folder, insights in ((told, golden_insights(spark)), (quiet, golden_insights(spark).withColumn("spend", F.col("spend") * 0))):
+        golden_orders(spark).write.parquet(os.path.join(folder, "shop_orders.parquet"))
+        insights.write.parquet(os.path.join(folder, "ad_insights.parquet"))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        jobs.refresh_report(spark, quiet)
+        assert jobs.daily_roas_alert(spark, told).count() == 1
+        assert jobs.daily_roas_alert(spark, quiet).isEmpty()
+        _, outbox = jobs._locations(spark, told)
+        assert refresh.store.read_outbox(spark, outbox).count() == 1
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
