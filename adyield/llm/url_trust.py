@@ -23,6 +23,8 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SPREAD = 16
 #: Steps of propagation between two checkpoints.
 _STEPS_AT_ONCE = 4
+#: Scores count as final once they change by less than this in sum; each kind's add up to at most 1.
+TOLERANCE = 1e-6
 
 
 def url_host(url: Column) -> Column:
@@ -46,24 +48,29 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.get(F.filter(F.array(*known), lambda r: F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), r["host"])) & path.startswith(r["path"])), 0)
 
 
-def propagated(links: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
+def propagated(links: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
     """Personalised PageRank: (kind, host, score) from ``links`` (kind, origin, target, share).
 
     ``seeds`` has kind, host and weight; each kind is a walk of its own, whose weights add up
-    to 1. Whatever reaches a host without links is lost.
+    to 1. Whatever reaches a host without links is lost. Steps are repeated until _STEPS_AT_ONCE
+    more of them change all scores together by less than TOLERANCE.
     """
     restart = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("score"))
     scores = seeds.select("kind", "host", F.col("weight").alias("score"))
-    for step in range(1, steps + 1):
-        passed = links.join(scores.withColumnRenamed("host", "origin"), ["kind", "origin"])
-        passed = passed.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = passed.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % _STEPS_AT_ONCE == 0 and step < steps:
-            scores = settled(scores)
+    change = 1.0
+    while change >= TOLERANCE:
+        earlier = scores
+        for _ in range(_STEPS_AT_ONCE):
+            passed = links.join(scores.withColumnRenamed("host", "origin"), ["kind", "origin"])
+            passed = passed.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
+            scores = passed.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = settled(scores)
+        moved = scores.unionByName(earlier.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("moved"))
+        change = moved.agg(F.sum("moved")).first()[0] or 0.0
     return scores
 
 
-def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], damping: float = 0.85, steps: int = 8) -> DataFrame:
+def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], damping: float = 0.85) -> DataFrame:
     """For every page: host, path, the rule that decides, and the verdict allow or block.
 
     The longest fitting rule decides; without one, the host's scores do. A host that neither
@@ -90,7 +97,7 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], damping: flo
     seeds = settled(seeds.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("weight")))
 
     score = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind)
-    hosts = propagated(links, seeds, damping, steps).groupBy("host").agg(score("trust"), score("distrust"))
+    hosts = propagated(links, seeds, damping).groupBy("host").agg(score("trust"), score("distrust"))
     hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
     part = F.pmod(F.xxhash64("page_id", "path"), F.lit(_SPREAD)).cast("int")
     judged = ruled.withColumn("part", part).join(hosts, ["host", "part"], "left")

@@ -64,3 +64,10 @@ def test_url_verdicts(spark):
         10: ("notbad.org", "/", None, "allow"),
     }
     assert url_trust.judged_urls(df.limit(0), RULES).count() == 0
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(k, f"https://h{k}.example/", f'<a href="https://h{k + 1}.example/">next</a>') for k in range(12)] + [(12, "https://h12.example/", "")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_trust.judged_urls(df, [("h12.example", "block")]).collect()}
+    assert got == dict.fromkeys(range(13), "block")
