@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_files, url_trust
+from adyield.llm import chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_alignment, token_files, url_trust
 from adyield.llm.tables import documents
 from adyield.sources.tables import read_table
 
@@ -18,6 +18,8 @@ SHARDS = 24
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: A byte-level tokenizer and a sentencepiece model whose tokens are compared.
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +79,19 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, and where they stand."""
     return passages.repeated_passages(documents(spark, source_dir))
+
+
+def alignment_digests(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """The documents' alignment with a digest in place of the groups; '' without tokens."""
+    aligned = token_alignment.aligned_documents(docs, a_path, b_path)
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover the same bytes of each document.
+
+    The tokenizers' folder is that of TOKENIZER_DIR.
+    """
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+    return alignment_digests(documents(spark, source_dir), *paths)

@@ -108,14 +108,14 @@ def _encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = _SLICE) -> Iterator[pa.RecordBatch]:
     """The batches in pieces with a bounded number of bytes of text, one row at least."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             read = sizes[start - 1] if start else 0
-            stop = max(int(np.searchsorted(sizes, read + _SLICE, side="right")), start + 1)
+            stop = max(int(np.searchsorted(sizes, read + most, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_slices(batches):
             ids = _encoder(tokenizer_path).encode(batch.column("text"), end_id)
             counts = pa.array(np.diff(ids.offsets.to_numpy()).astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("part"), batch.column("doc_id"), counts, ids], ["part", "doc_id", "n_tokens", "ids"])
