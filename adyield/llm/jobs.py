@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_alignment, token_files, url_trust
-from adyield.llm.tables import documents
+from adyield.llm import archives, chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_alignment, token_files, url_trust
+from adyield.llm.tables import documents, settled
 from adyield.sources.tables import read_table
 
 #: Weights of the sources in the order of their names, repeating.
@@ -95,3 +95,29 @@ def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
     return alignment_digests(documents(spark, source_dir), *paths)
+
+
+#: The HTTP header in which a crawler notes a page's id.
+PAGE_ID_HEADER = "X-Page-Id"
+
+
+def _page_id() -> Column:
+    found = F.regexp_extract(F.col("header").cast("string"), rf"(?im)^{PAGE_ID_HEADER}: *(-?\d+)\r?$", 1)
+    return F.nullif(found, F.lit("")).cast("long")
+
+
+def converted_archives(spark: SparkSession, arc_path: str) -> DataFrame:
+    """Converts the ARC files under a folder to WARC and lists the pages in the new files.
+
+    Of equal payloads, the page with the highest id keeps it. Columns: page_id, payload_bytes,
+    payload_digest, record_type, refers_to (the id of the page that a revisit repeats).
+    """
+    path = token_files.scratch_path(spark, "warc")
+    archives.convert_arc(spark, arc_path, path, rank=_page_id())
+    found = archives.read_warc(spark, path, payloads=False).where("record_type in ('response', 'revisit')")
+    found = settled(found.select(_page_id().alias("page_id"), "record_id", "record_type", "refers_to_id", "payload_bytes", "payload_digest"))
+    # Every record meets the one that has its payload, a response itself.
+    whole = found.where("record_type = 'response'").select(F.col("record_id").alias("whole_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"))
+    pages = found.withColumn("whole_id", F.coalesce("refers_to_id", "record_id")).join(whole, "whole_id")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
+    return pages.select("page_id", F.col("_bytes").alias("payload_bytes"), "payload_digest", "record_type", refers_to.alias("refers_to"))
