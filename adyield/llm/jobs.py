@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adyield.llm import archives, chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_alignment, token_files, url_trust
+from adyield.llm import archives, chat_format, decontaminate, exact_dedup, jaccard_join, mixing, passages, resampling, sharding, token_alignment, token_files, turn_repair, url_trust
 from adyield.llm.tables import documents, settled
 from adyield.sources.tables import read_table
 
@@ -121,3 +121,11 @@ def converted_archives(spark: SparkSession, arc_path: str) -> DataFrame:
     pages = found.withColumn("whole_id", F.coalesce("refers_to_id", "record_id")).join(whole, "whole_id")
     refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
     return pages.select("page_id", F.col("_bytes").alias("payload_bytes"), "payload_digest", "record_type", refers_to.alias("refers_to"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its cheapest repair, and a digest of the result."""
+    repair = turn_repair.repaired(turns)
+    digests = turn_repair.transcript_digests(repair.turns).withColumnRenamed("conv_id", "_id")
+    found = repair.conversations.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+    return found.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("_id", "sha256")
