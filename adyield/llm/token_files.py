@@ -47,6 +47,14 @@ _KIND[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "'|"]
 _KIND[[c for c in range(128) if chr(c).isalpha()]] = 1
 
 
+def loaded_tokenizer(path: str):
+    """A tokenizer that works in one thread, since Spark runs a task on every core already."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder:
     """Encodes texts piece by piece, for a tokenizer that treats these pieces apart anyway.
 
@@ -56,9 +64,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = loaded_tokenizer(path)
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
