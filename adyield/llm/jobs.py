@@ -83,9 +83,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def alignment_digests(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """The documents' alignment with a digest in place of the groups; '' without tokens."""
-    aligned = token_alignment.aligned_documents(docs, a_path, b_path)
+    alignment = token_alignment.aligned(docs, a_path, b_path)
     digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    digests = alignment.documents.withColumn("groups_sha256", digest).drop("groups")
+    return digests.join(alignment.frequencies, "document").drop("document")
 
 
 def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,29 +5,29 @@ two neighbouring cuts form a group: the smallest pieces of text that both tokeni
 whole tokens. Within a group, each token of A is linked with the tokens of B that share a byte
 with it. How often two ids are linked in the whole corpus tells which ids stand for each other.
 
-Both tokenizers end a token wherever white space follows a word, so texts are split there, and each
-distinct piece is encoded and aligned once. Documents are handled in blocks of some megabytes. A
-block is stored with its own list of pieces and of linked pairs, so only these lists, and not the
-words, are counted and joined over the corpus.
+Both tokenizers end a token wherever white space follows a word, so texts are split there. Documents
+are handled in blocks of some megabytes, and each distinct piece of a block is encoded and aligned
+once. A block is stored with its own list of linked pairs, so only these lists, and not the words,
+are counted and joined over the corpus.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adyield.llm.token_files import scratch_path, text_slices
+from adyield.llm.token_files import loaded_tokenizer, scratch_path, text_slices
 from adyield.llm.wordhash import text_bytes
 
-#: Distinct pieces of text whose alignment a Python worker keeps for its next texts.
-KEPT_PIECES = 200_000
 #: Bytes of text in a block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Bits of a linked pair that hold B's id; A's id stands above them.
 _B_BITS = 32
 
@@ -39,42 +39,49 @@ _CLOSES_WORD[128:192] = True
 _CLOSES_WORD[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 
-def aligned_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[tuple[int, int, int, int]]:
-    """Divides two token sequences over the same bytes at every end that both have.
+def aligned_groups(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> np.ndarray:
+    """Divides pairs of token sequences over the same bytes at every end that both have.
 
-    ``a_ends`` and ``b_ends`` hold the byte at which each token ends, in ascending order and with
-    the same last value. A common end near the middle divides the tokens, and both halves are
-    divided again; tokens without a common end inside stay together. Returns each group's tokens
-    as (first of A, end in A, first of B, end in B), in order.
+    ``a_ends`` and ``b_ends`` hold the byte at which each token ends, counted over all pairs.
+    ``a_first`` and ``b_first`` have the first token of each pair, and the end of the last. A
+    common end near the middle, looked up by bisection, divides a pair's tokens, and both halves
+    are divided again; tokens without a common end inside stay together. All open parts take
+    each step at once. Returns a row per group, in order: first of A, end in A, first of B, end in B.
     """
-    out, waiting = [], [(0, len(a_ends), 0, len(b_ends))]
-    while waiting:
-        a, a_stop, b, b_stop = waiting.pop()
-        middle = (a + a_stop - 2) // 2
-        for step in range(a_stop - a):
-            # Around the middle in turn: m, m + 1, m - 1, m + 2, ... The last end is no cut.
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not a <= i < a_stop - 1:
-                continue
-            j = bisect_left(b_ends, a_ends[i], b, b_stop - 1)
-            if b_ends[j] == a_ends[i]:
-                waiting += [(i + 1, a_stop, j + 1, b_stop), (a, i + 1, b, j + 1)]
-                break
-        else:
-            out.append((a, a_stop, b, b_stop))
-    return out
-
-
-def linked_tokens(a_ends: Sequence[int], b_ends: Sequence[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
-    """The pairs of tokens of a group that share a byte."""
-    i, a_stop, j, b_stop = group
-    pairs = []
-    while i < a_stop and j < b_stop:
-        pairs.append((i, j))
-        at_a, at_b = a_ends[i], b_ends[j]
-        i += at_a <= at_b
-        j += at_b <= at_a
-    return pairs
+    parts = np.stack([a_first[:-1], a_first[1:], b_first[:-1], b_first[1:]], axis=1)
+    parts = parts[parts[:, 0] < parts[:, 1]]
+    tried = np.zeros(len(parts), dtype=np.int64)
+    done = []
+    while len(parts):
+        a, a_stop, b, b_stop = parts.T
+        # The last end of a part is no cut, so a part is done after as many tries as it has others.
+        closed = (tried >= a_stop - a - 1) | (b_stop - b == 1)
+        done.append(parts[closed])
+        parts, tried = parts[~closed], tried[~closed]
+        a, a_stop, b, b_stop = parts.T
+        # Around the middle in turn, and over the edge from there to the other side.
+        inner = a_stop - a - 1
+        at = a + (inner // 2 + np.where(tried % 2, (tried + 1) // 2, -(tried // 2))) % inner
+        meets = np.searchsorted(b_ends, a_ends[at])
+        cut = b_ends[meets] == a_ends[at]
+        left = np.stack([a, at + 1, b, meets + 1], axis=1)[cut]
+        right = np.stack([at + 1, a_stop, meets + 1, b_stop], axis=1)[cut]
+        parts = np.concatenate([parts[~cut], left, right])
+        tried = np.concatenate([tried[~cut] + 1, np.zeros(2 * len(left), dtype=np.int64)])
+    groups = np.concatenate(done) if done else np.zeros((0, 4), dtype=np.int64)
+    return groups[np.argsort(groups[:, 0])]
+
+
+def linked_tokens(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a token of A and one of B that share a byte, and how many each of A has.
+
+    The pairs are a row of two indices each, in the order of A and then of B.
+    """
+    low = np.searchsorted(b_ends, np.concatenate([[0], a_ends[:-1]]), side="right")
+    counts = np.searchsorted(b_ends, a_ends) - low + 1
+    a = np.repeat(np.arange(len(a_ends)), counts)
+    b = np.arange(len(a)) + np.repeat(low - (np.cumsum(counts) - counts), counts)
+    return np.stack([a, b], axis=1), counts
 
 
 class TokenizerPair:
@@ -85,51 +92,36 @@ class TokenizerPair:
 
     def __init__(self, a_path: str, b_path: str) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self._a, self._b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
+        self._a, self._b = loaded_tokenizer(a_path), SentencePieceProcessor(model_file=b_path)
         self._a.encode_special_tokens = True
         # Byte-level vocabularies write bytes that can't be printed as characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [byte for byte in range(256) if byte not in shown]
         byte_of = {chr(byte): byte for byte in shown} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
-        self._a_bytes = {}
-        for token, number in self._a.get_vocab(with_added_tokens=False).items():
-            self._a_bytes[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-        self._b_bytes = []
-        for number in range(self._b.get_piece_size()):
-            piece = self._b.id_to_piece(number)
-            self._b_bytes.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(number) else piece.replace("▁", " ").encode())
+        a_vocabulary = self._a.get_vocab(with_added_tokens=True)
+        a_bytes = [b""] * (max(a_vocabulary.values()) + 1)
+        for token, number in a_vocabulary.items():
+            a_bytes[number] = bytes(byte_of[c] for c in token if c in byte_of)
+        b_pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(b_pieces)]
+        #: The bytes of every token of A and of B.
+        self.token_bytes = [pa.array(found, pa.large_binary()) for found in (a_bytes, b_bytes)]
+        # Every id as text, followed by each of the signs that may stand after it.
+        self.id_texts = pa.array([f"{i}{sign}".encode() for i in range(max(len(a_bytes), len(b_bytes))) for sign in ",|;"], pa.large_binary())
         self._space = [self._b.piece_to_id("▁")]
-        self._kept: dict[bytes, tuple] = {}
-
-    def _aligned(self, piece: bytes, a_ids: list[int], b_ids: list[int]) -> tuple:
-        a_parts, b_parts = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
-        if b"".join(a_parts) != piece or b"".join(b_parts) != piece:
-            return False, 0, 0, 0, b"", b""
-        if len(a_ids) == 1 or len(b_ids) == 1:
-            groups, links = [(0, len(a_ids), 0, len(b_ids))], [(a, b) for a in a_ids for b in b_ids]
-        else:
-            a_ends, b_ends = np.cumsum([*map(len, a_parts)]).tolist(), np.cumsum([*map(len, b_parts)]).tolist()
-            groups = aligned_groups(a_ends, b_ends)
-            links = [(a_ids[i], b_ids[j]) for group in groups for i, j in linked_tokens(a_ends, b_ends, group)]
-        text = ";".join(f"{','.join(map(str, a_ids[a:a_stop]))}|{','.join(map(str, b_ids[b:b_stop]))}" for a, a_stop, b, b_stop in groups)
-        pairs = np.array([a << _B_BITS | b for a, b in links], dtype=np.int64).tobytes()
-        return True, len(a_ids), len(b_ids), len(groups), text.encode(), pairs
-
-    def aligned(self, pieces: list[bytes]) -> list[tuple]:
-        """For each piece, which begins with a space: whether both tokenizers give back its bytes,
-        the numbers of tokens of A, of B and of groups, the groups as text, and the linked pairs."""
-        if len(self._kept) > KEPT_PIECES:
-            self._kept.clear()
-        new = [p for p in pieces if p not in self._kept]
-        for start in range(0, len(new), 10_000):
-            part = [p.decode() for p in new[start : start + 10_000]]
-            a = self._a.encode_batch_fast(part, add_special_tokens=False)
-            b = self._b.encode([p[1:] for p in part], num_threads=1)
-            for piece, one, other in zip(new[start : start + 10_000], a, b, strict=True):
-                self._kept[piece] = self._aligned(piece, one.ids, other if len(piece) > 1 else self._space)
-        return [self._kept[p] for p in pieces]
+
+    def encode(self, pieces: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and for B: the ids of all pieces in a row, and how many each piece has.
+
+        Every piece begins with a space, which B adds by itself, but not to an empty text.
+        """
+        a, b = [], []
+        for start in range(0, len(pieces), 10_000):
+            part = [p.decode() for p in pieces[start : start + 10_000]]
+            a += [e.ids for e in self._a.encode_batch_fast(part, add_special_tokens=False)]
+            b += [ids or self._space for ids in self._b.encode([p[1:] for p in part], num_threads=1)]
+        return [(np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))) for ids in (a, b)]
 
 
 _pairs: dict[tuple[str, str], TokenizerPair] = {}
@@ -167,50 +159,105 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
-_BLOCK = (
-    "part int, block int, doc_id array<long>, pieces array<int>, piece_edges array<int>, sizes array<array<int>>, "
-    "groups array<binary>, links array<int>, link_edges array<int>, pairs array<long>, pair_counts array<long>"
-)
+def _edges(counts: np.ndarray) -> np.ndarray:
+    """Where each of so many rows begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def _joined(values: pa.Array, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values in the given order, and where each begins."""
+    taken = values.take(pa.array(order))
+    return text_bytes(taken)
+
+
+def _faithful(pieces: pa.Array, token_bytes: pa.Array, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which pieces have exactly the bytes of their tokens."""
+    raw, edges = text_bytes(pieces)
+    tokens, token_edges = _joined(token_bytes, ids)
+    sizes = np.diff(token_edges[_edges(counts)])
+    fits = sizes == np.diff(edges)
+    same = raw[np.repeat(fits, np.diff(edges))] == tokens[np.repeat(fits, sizes)]
+    fits[fits] = _sums(~same, _edges(sizes[fits])) == 0
+    return fits
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.astype(np.int32).tobytes())
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_buffer()), dtype=np.int32)
+
+
+#: A block: its documents and their numbers of pieces, these pieces (as places in the list of
+#: distinct ones), for each distinct piece its numbers of tokens, groups and links, its groups as
+#: text and its links (as places in the list of distinct pairs), and how often the block has each pair.
+_LISTS = {"doc_id": "array<long>", "groups": "array<binary>", "pairs": "array<long>", "pair_counts": "array<long>"}
+_PACKED = ("n_pieces", "pieces", "n_a", "n_b", "n_groups", "n_links", "links")
 
 
-def _block(docs: pa.RecordBatch, tokenizers: TokenizerPair) -> dict:
+def _block(docs: pa.RecordBatch, tokenizers: TokenizerPair) -> dict[str, pa.Array | np.ndarray]:
     """The alignment of a slice of documents; texts that a tokenizer doesn't give back are empty."""
     pieces, first = _pieces(docs.column("text"))
-    known = tokenizers.aligned(pieces.dictionary.to_pylist())
     codes = pieces.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    fits, *sizes = (np.array([k[field] for k in known], dtype=np.int64) for field in range(4))
-    whole = _sums(1 - fits[codes], first) == 0
+    encoded = tokenizers.encode(pieces.dictionary.to_pylist())
+    fits = np.logical_and(*(_faithful(pieces.dictionary, known, *found) for known, found in zip(tokenizers.token_bytes, encoded, strict=True)))
+    whole = _sums(~fits[codes], first) == 0
     codes = codes[np.repeat(whole, np.diff(first))]
-    edges = np.concatenate([[0], np.cumsum(np.where(whole, np.diff(first), 0))])
-    linked = np.frombuffer(b"".join(k[5] for k in known), dtype=np.int64)
-    n_links = np.array([len(k[5]) // 8 for k in known], dtype=np.int64)
-    pairs, links = np.unique(linked, return_inverse=True)
-    times = np.repeat(np.bincount(codes, minlength=len(known)), n_links)
-    counts = np.bincount(links, weights=times, minlength=len(pairs)).astype(np.int64)
+    # Pieces that don't fit stand in no document any more, and have no tokens from here on.
+    (a_ids, n_a), (b_ids, n_b) = ((ids[np.repeat(fits, counts)], counts * fits) for ids, counts in encoded)
+    a_ends, b_ends = (np.cumsum(np.diff(_joined(known, ids)[1])) for known, ids in zip(tokenizers.token_bytes, (a_ids, b_ids), strict=True))
+    groups = aligned_groups(a_ends, b_ends, _edges(n_a), _edges(n_b))
+    linked, per_token = linked_tokens(a_ends, b_ends)
+    pairs, links = np.unique(a_ids[linked[:, 0]] << _B_BITS | b_ids[linked[:, 1]], return_inverse=True)
+    n_links = _sums(per_token, _edges(n_a))
+    times = np.repeat(np.bincount(codes, minlength=len(fits)), n_links)
+    opened = np.zeros(len(a_ids) + 1, dtype=np.int64)
+    opened[groups[:, 0]] = 1
     return {
         "doc_id": docs.column("doc_id"),
         "pieces": codes,
-        "piece_edges": edges,
-        "sizes": [*sizes, n_links],
-        "groups": [k[4] for k in known],
+        "n_pieces": np.where(whole, np.diff(first), 0),
+        "n_a": n_a,
+        "n_b": n_b,
+        "n_groups": _sums(opened[:-1], _edges(n_a)),
+        "groups": _group_texts(tokenizers.id_texts, a_ids, b_ids, groups, _edges(n_a) + _edges(n_b)),
         "links": links,
-        "link_edges": np.concatenate([[0], np.cumsum(n_links)]),
+        "n_links": n_links,
         "pairs": pairs,
-        "pair_counts": counts,
+        "pair_counts": np.bincount(links, weights=times, minlength=len(pairs)).astype(np.int64),
     }
 
 
+def _group_texts(id_texts: pa.Array, a_ids: np.ndarray, b_ids: np.ndarray, groups: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The groups of each piece as text, with a semicolon after each group.
+
+    ``first`` counts the tokens of both kinds before each piece.
+    """
+    a, a_stop, b, b_stop = groups.T
+    # A group's tokens of A stand before those of B, and a comma after all but the last of each.
+    a_signs, b_signs = np.zeros(len(a_ids), dtype=np.int64), np.zeros(len(b_ids), dtype=np.int64)
+    a_signs[a_stop - 1], b_signs[b_stop - 1] = 1, 2
+    order = np.empty(len(a_ids) + len(b_ids), dtype=np.int64)
+    order[np.arange(len(a_ids)) + np.repeat(b, a_stop - a)] = 3 * a_ids + a_signs
+    order[np.arange(len(b_ids)) + np.repeat(a_stop, b_stop - b)] = 3 * b_ids + b_signs
+    text, edges = _joined(id_texts, order)
+    offsets = edges[first].astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(text))])
+
+
 def _write_blocks(docs: DataFrame, a_path: str, b_path: str, path: str) -> None:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(text_slices(batches, BLOCK_BYTES)):
-            row = {"part": part.column("part")[0].as_py(), "block": number} | _block(part, _tokenizers(a_path, b_path))
-            yield pa.RecordBatch.from_arrays([pa.array([row[name]], kind) for name, kind in kinds.items()], list(kinds))
+            found = _block(part, _tokenizers(a_path, b_path))
+            lists = [pa.array(found[name]) for name in _LISTS]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
+            packed = [pa.array([_packed(found[name])]) for name in _PACKED]
+            yield pa.RecordBatch.from_arrays([part.column("part")[:1], pa.array([number], pa.int32()), *lists, *packed], ["part", "block", *_LISTS, *_PACKED])
 
-    ints, longs = pa.list_(pa.int32()), pa.list_(pa.int64())
-    kinds = {"part": pa.int32(), "block": pa.int32(), "doc_id": longs, "pieces": ints, "piece_edges": ints, "sizes": pa.list_(ints)}
-    kinds |= {"groups": pa.list_(pa.binary()), "links": ints, "link_edges": ints, "pairs": longs, "pair_counts": longs}
     dealt = docs.select("doc_id", "text").withColumn("part", F.spark_partition_id())
-    dealt.mapInArrow(blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
+    columns = ", ".join(f"{name} {kind}" for name, kind in {"part": "int", "block": "int", **_LISTS, **dict.fromkeys(_PACKED, "binary")}.items())
+    dealt.mapInArrow(blocks, columns).write.option("compression", "zstd").parquet(path)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -224,10 +271,15 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     return counted.join(highest, "_b").select("pair", "count", (F.col("count") == F.col("_highest")).alias("best"))
 
 
-_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+@dataclass(frozen=True)
+class Alignment:
+    """The aligned documents, and how usual their links are in the corpus; both by ``document``."""
 
+    documents: DataFrame
+    frequencies: DataFrame
 
-def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+
+def aligned(docs: DataFrame, a_path: str, b_path: str) -> Alignment:
     """Aligns both tokenizers' tokens over the whole text of every document.
 
     ``a_path`` and ``b_path`` name files that every executor can read (see TokenizerPair). Both
@@ -236,45 +288,58 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     repeat an id are aligned each by itself, and an empty table gives none. Other columns of
     ``docs`` are ignored.
 
-    Columns: doc_id, n_a and n_b (tokens), n_groups, n_links, n_best (links whose pair of ids is
-    the most frequent one of its id of B, ties included), count_sum (over the links: how often the
-    corpus links their ids), groups (the ids as text, like ``a1,a2|b1;a3|b2,b3``).
+    ``documents`` has document (a number for the row), doc_id, n_a and n_b (tokens), n_groups,
+    n_links and groups (the ids as text, like ``a1,a2|b1;a3|b2,b3``). ``frequencies`` has document,
+    n_best (links whose pair of ids is the most frequent one of its id of B, ties included) and
+    count_sum (over the links: how often the corpus links their ids). They are apart so that the
+    long texts of groups needn't be shuffled.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "alignment")
     _write_blocks(docs, a_path, b_path, path)
     blocks = spark.read.parquet(path)
+    number = (F.shiftleft(F.col("part").cast("long"), 40) + F.shiftleft(F.col("block").cast("long"), 20)).alias("document")
+    columns = "document long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
+    texts = blocks.select(number, "doc_id", "groups", "n_pieces", "pieces", "n_a", "n_b", "n_groups", "n_links").mapInArrow(_each_block(_documents), columns)
     placed = blocks.select("part", "block", F.posexplode("pairs").alias("_at", "pair")).join(pair_counts(blocks), "pair")
     # A block has as many different pairs as its few megabytes of text hold.
     listed = F.sort_array(F.collect_list(F.struct("_at", "count", "best")))
-    known = placed.groupBy("part", "block").agg(listed.alias("_known"))
-    known = known.select("part", "block", F.col("_known.count").alias("counts"), F.col("_known.best").alias("best"))
+    known = placed.groupBy("part", "block").agg(listed.alias("known"))
+    known = known.select("part", "block", F.col("known.count").alias("counts"), F.col("known.best").alias("best"))
+    # A block whose texts are all empty has no pairs.
+    found = blocks.select("part", "block", "n_pieces", "pieces", "n_links", "links").join(known, ["part", "block"], "left")
+    lists = [F.coalesce("counts", F.array().cast("array<long>")).alias("counts"), F.coalesce("best", F.array().cast("array<boolean>")).alias("best")]
+    frequencies = found.select(number, "n_pieces", "pieces", "n_links", "links", *lists).mapInArrow(_each_block(_frequencies), "document long, n_best long, count_sum long")
+    return Alignment(texts.withColumn("groups", F.rtrim("groups", F.lit(";"))), frequencies)
+
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_block(rows: Callable[[dict[str, pa.Scalar]], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                yield _documents({name: batch.column(name)[k].values for name in batch.schema.names})
-
-    stored = blocks.drop("part", "block", "pairs", "pair_counts").columns
-    joined = blocks.join(known, ["part", "block"], "left").select(*stored, *(F.coalesce(c, F.array()).alias(c) for c in ("counts", "best")))
-    return joined.mapInArrow(documents, _ALIGNED)
-
-
-def _documents(block: dict[str, pa.Array]) -> pa.RecordBatch:
-    """One row per document of a block, given how often the corpus links the block's pairs."""
-    codes, edges = block["pieces"].to_numpy(), block["piece_edges"].to_numpy()
-    links, link_edges = block["links"].to_numpy(), block["link_edges"].to_numpy()
-    counts, best = block["counts"].to_numpy(), block["best"].to_numpy(zero_copy_only=False).astype(np.int64)
-    sizes = [block["sizes"][field].values.to_numpy() for field in range(4)]
-    # A block whose texts are all without tokens has pairs that nothing counts.
-    per_piece = [*sizes, _sums(best[links], link_edges), _sums(counts[links], link_edges)]
-    # A document's groups: those of its pieces in a row, all but the first after a semicolon.
-    groups = block["groups"]
-    texts = pa.array([*groups.to_pylist(), *(b";" + g for g in groups.to_pylist())], pa.large_binary())
-    later = np.ones(len(codes), dtype=np.int64)
-    later[edges[:-1][np.diff(edges) > 0]] = 0
-    joined = texts.take(pa.array(codes + later * len(groups)))
-    offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64) if len(codes) else np.zeros(1, dtype=np.int64)
-    text = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(offsets[edges]), joined.buffers()[2])
-    columns = [block["doc_id"], *(pa.array(_sums(values[codes], edges)) for values in per_piece), text.cast(pa.string())]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+                yield rows({name: batch.column(name)[k] for name in batch.schema.names})
+
+    return results
+
+
+def _numbers(block: dict[str, pa.Scalar], count: int) -> pa.Array:
+    return pa.array(block["document"].as_py() + np.arange(count))
+
+
+def _documents(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    pieces, edges = _unpacked(block["pieces"]), _edges(_unpacked(block["n_pieces"]))
+    sizes = {name: pa.array(_sums(_unpacked(block[name])[pieces], edges)) for name in ("n_a", "n_b", "n_groups", "n_links")}
+    text, text_edges = _joined(block["groups"].values, pieces)
+    groups = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(text_edges[edges]), pa.py_buffer(np.ascontiguousarray(text)))
+    columns = {"document": _numbers(block, len(edges) - 1), "doc_id": block["doc_id"].values, **sizes, "groups": groups.cast(pa.string())}
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _frequencies(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    pieces, edges = _unpacked(block["pieces"]), _edges(_unpacked(block["n_pieces"]))
+    links, link_edges = _unpacked(block["links"]), _edges(_unpacked(block["n_links"]))
+    columns = {"document": _numbers(block, len(edges) - 1)}
+    for name, values in (("n_best", block["best"]), ("count_sum", block["counts"])):
+        per_piece = _sums(values.values.to_numpy(zero_copy_only=False)[links], link_edges)
+        columns[name] = pa.array(_sums(per_piece[pieces], edges))
+    return pa.RecordBatch.from_pydict(columns)

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from adyield.llm import jobs, token_alignment
@@ -12,17 +13,23 @@ from adyield.llm import jobs, token_alignment
 
 def test_groups_are_cut_at_every_common_end():
     rng = random.Random(1)
+    pairs = []
     for _ in range(500):
         last = rng.randint(1, 40)
-        a, b = (sorted({*rng.sample(range(1, last + 1), rng.randint(0, last)), last}) for _ in range(2))
-        groups = token_alignment.aligned_groups(a, b)
-        assert [a[stop - 1] for _, stop, _, _ in groups] == [b[stop - 1] for *_, stop in groups] == sorted(set(a) & set(b))
-        links = [pair for g in groups for pair in token_alignment.linked_tokens(a, b, g)]
-        spans = [list(zip([0, *ends], ends)) for ends in (a, b)]
-        assert links == [(i, j) for i, x in enumerate(spans[0]) for j, y in enumerate(spans[1]) if x[0] < y[1] and y[0] < x[1]]
-    long = list(range(1, 50_001))
-    assert len(token_alignment.aligned_groups(long, long)) == 50_000
-    assert len(token_alignment.aligned_groups(list(range(1, 100_000, 2)) + [100_000], list(range(2, 100_001, 2)))) == 1
+        pairs.append([sorted({*rng.sample(range(1, last + 1), rng.randint(0, last)), last}) for _ in range(2)])
+    pairs += [[[*range(1, 5001)]] * 2, [[*range(1, 3000, 2), 3000], [*range(2, 3001, 2)]]]
+    begins = np.cumsum([0] + [a[-1] for a, _ in pairs])
+    a_ends, b_ends = (np.concatenate([np.array(pair[k]) + begin for pair, begin in zip(pairs, begins)]) for k in range(2))
+    first = [np.cumsum([0] + [len(pair[k]) for pair in pairs]) for k in range(2)]
+    groups = token_alignment.aligned_groups(a_ends, b_ends, *first)
+    common = sorted({*a_ends.tolist()} & {*b_ends.tolist()})
+    assert a_ends[groups[:, 1] - 1].tolist() == b_ends[groups[:, 3] - 1].tolist() == common
+    assert groups[1:, [0, 2]].tolist() == groups[:-1, [1, 3]].tolist() and groups[0, [0, 2]].tolist() == [0, 0]
+    few = slice(0, int(first[0][50])), slice(0, int(first[1][50]))
+    links, counts = token_alignment.linked_tokens(a_ends[few[0]], b_ends[few[1]])
+    spans = [list(zip([0, *ends], ends)) for ends in (a_ends[few[0]].tolist(), b_ends[few[1]].tolist())]
+    assert [*map(tuple, links.tolist())] == [(i, j) for i, x in enumerate(spans[0]) for j, y in enumerate(spans[1]) if x[0] < y[1] and y[0] < x[1]]
+    assert counts.sum() == len(links)
 
 
 @pytest.fixture(scope="module")
@@ -88,14 +95,19 @@ def test_documents_align_as_whole_texts(spark, docs, tokenizers, monkeypatch):
     letters = ["a", "b", "The", " ", " ", "  ", "\n", "\t", "é", "ß", "日", " ", "　", "1", "!", "'s", "▁", "😀", "<unk>"]
     texts = dict(enumerate([None, *odd, *("".join(rng.choices(letters[:-3] if k % 3 else letters, k=rng.randint(1, 30))) for k in range(400))]))
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 500)
-    got = {r["doc_id"]: tuple(r)[1:] for r in token_alignment.aligned_documents(docs(list(texts.items())), *tokenizers).collect()}
+
+    def aligned(rows):
+        found = token_alignment.aligned(docs(rows), *tokenizers)
+        return found.documents.join(found.frequencies, "document").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+
+    got = {r["doc_id"]: tuple(r)[1:] for r in aligned(list(texts.items())).collect()}
     assert got == expected(texts, tokenizers)
     assert sum(row[0] > 0 for row in got.values()) > 300
-    assert token_alignment.aligned_documents(docs([]), *tokenizers).count() == 0
-    assert [r["n_a"] for r in token_alignment.aligned_documents(docs([(None, "one"), (None, "one"), (1, None)]), *tokenizers).orderBy("doc_id", "n_a").collect()] == [1, 1, 0]
+    assert aligned([]).count() == 0
+    assert [r["n_a"] for r in aligned([(None, "one"), (None, "one"), (1, None)]).orderBy("doc_id", "n_a").collect()] == [1, 1, 0]
 
 
 def test_digests_are_those_of_the_groups(docs, tokenizers):
     rows = {r["doc_id"]: r for r in jobs.alignment_digests(docs([(1, "one two"), (2, None)]), *tokenizers).collect()}
-    groups = token_alignment.aligned_documents(docs([(1, "one two")]), *tokenizers).first()["groups"]
+    groups = token_alignment.aligned(docs([(1, "one two")]), *tokenizers).documents.first()["groups"]
     assert rows[1]["groups_sha256"] == hashlib.sha256(groups.encode()).hexdigest() and rows[2]["groups_sha256"] == ""
