@@ -23,6 +23,7 @@ class RunParams:
 
     ``as_of`` is the day the run happens on, in the business time zone; the report ends
     the day before. ``now`` is the UTC instant used to judge source freshness.
+    ``alert_time`` is when the morning job runs, in the business time zone.
     ``alert_days_from``/``alert_days_to`` bound the days judged by the alert history
     (defaulting to the report's own range plus ``as_of``).
     """
@@ -36,6 +37,7 @@ class RunParams:
     warn_after_seconds: int = 26 * 3600
     error_after_seconds: int = 48 * 3600
     now: dt.datetime | None = None
+    alert_time: dt.time = dt.time(6, 30)
     alert_days_from: dt.date | None = None
     alert_days_to: dt.date | None = None
 

@@ -23,11 +23,11 @@ from adyield.config import INSIGHTS_SOURCE, ORDERS_SOURCE, RunParams
 from adyield.functions.columns import format_eur as eur
 from adyield.functions.columns import format_number_de as num
 from adyield.operators import alerts, budget, metrics, quality, report, staging
-from adyield.plans import incremental, refresh
+from adyield.plans import incremental, mornings, refresh
 from adyield.plans.build import ReportBuild, build_report
-from adyield.plans.refresh import publish_build_views, stage_and_keep
 from adyield.session import run_params, table_location
 from adyield.sources import store, tables
+from adyield.streaming import alerts as alert_stream
 from adyield.streaming import staged as streams
 
 DEFAULT_RUN = RunParams(
@@ -388,11 +388,10 @@ def _locations(spark: SparkSession, source_dir: str) -> tuple[str, str]:
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Expose staged and intermediate relations as views; returns each view's row count."""
-    p = params(spark)
-    build = stage_and_keep(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), p)
-    names = publish_build_views(build)
-    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("view"), "n_rows") for n in names]
+    """Store staged and intermediate relations under names for SQL; returns each one's row count."""
+    report_location, _ = _locations(spark, source_dir)
+    refresh.stage_and_keep(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), params(spark), report_location)
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("view"), "n_rows") for n in sorted(refresh.VIEW_NAMES.values())]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -408,21 +407,48 @@ def refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return result.report
 
 
-#: Where the morning job keeps a report that hasn't passed the checks.
-UNCHECKED_REPORT = "report_unchecked"
+#: Stored report of the refresh that sets bad rows aside.
+ACCEPTED_REPORT = "report_accepted"
+
+
+def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly build that sets bad rows aside, so that a checked report is stored every day."""
+    p = params(spark).with_(report_table=ACCEPTED_REPORT)
+    location = table_location(spark, f"{ACCEPTED_REPORT}_{_source_key(spark, source_dir)}")
+    return refresh.refresh_with_quarantine(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), p, location).report
+
+
+#: The morning job's own report, which no check withholds.
+MORNING_REPORT = "report_morning"
 
 
 def daily_roas_alert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The morning job: judges yesterday from the stored report.
+    """The morning job: judges yesterday from a stored report of its own.
 
-    The report of this source folder that passed the refresh's checks is read and never written
-    here. Where none has passed yet, the job reads an unchecked report, which it stores as a table of its own.
+    The report is built when it doesn't reach yesterday yet, so once a day. The reports that the
+    refresh jobs guard are neither read nor written, since their checks may have refused the
+    latest data.
     """
-    report_location, outbox_location = _locations(spark, source_dir)
-    if store.read_table(spark, report_location) is None:
-        report_location = table_location(spark, f"{UNCHECKED_REPORT}_{_source_key(spark, source_dir)}")
-        refresh.store_report(_build(spark, source_dir).report, report_location)
-    return refresh.daily_roas_alert(spark, params(spark), report_location, outbox_location)
+    _, outbox_location = _locations(spark, source_dir)
+    location = table_location(spark, f"{MORNING_REPORT}_{_source_key(spark, source_dir)}")
+    stored = store.read_current(spark, location)
+    if stored is None or alerts.report_yesterday(stored, params(spark).resolved_as_of()).isEmpty():
+        store.write_report(_build(spark, source_dir).report, location)
+    return refresh.daily_roas_alert(spark, params(spark), location, outbox_location)
+
+
+def alert_outbox_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every message of the morning job, as the data loaded by that morning called for it."""
+    _, outbox_location = _locations(spark, source_dir)
+    return refresh.alert_outbox_history(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), params(spark), outbox_location)
+
+
+def alert_hindsight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose alert decision no longer holds: false alarms and missed alerts."""
+    p = params(spark)
+    decided = mornings.morning_decisions(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), p)
+    days = alerts.expected_days(spark, p.start_date, p.yesterday())
+    return mornings.changed_decisions(decided, alerts.classify_days(days, _build(spark, source_dir).report, p.threshold))
 
 
 def checked_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,7 +474,7 @@ INCREMENTAL_SPLIT = 1767225600
 
 
 #: Layout version of the stored incremental and streaming state.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def _source_key(spark: SparkSession, source_dir: str) -> str:
@@ -540,11 +566,22 @@ def stream_staged_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.read_staged_insights(spark, st)
 
 
-def stream_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream both raw tables into the stored report; returns the report once caught up."""
-    st = _state(spark, "stream_report", source_dir)
+def _stream_report(spark: SparkSession, st: incremental.IncrementalStore, source_dir: str, alerts_location: str | None = None) -> DataFrame:
     orders = _raw_stream(spark, source_dir, tables.ORDERS_TABLE, tables.ORDER_COLUMNS)
     insights = _raw_stream(spark, source_dir, tables.INSIGHTS_TABLE, tables.INSIGHT_COLUMNS)
-    streams.stream_daily_report(spark, st, orders, insights, params(spark), _stream_checkpoint(st))
+    streams.stream_daily_report(spark, st, orders, insights, params(spark), _stream_checkpoint(st), alerts_location=alerts_location)
     # Without new rows no batch runs, but the calendar may have moved on.
     return incremental.write_stored_report(spark, st, params(spark))
+
+
+def stream_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both raw tables into the stored report; returns the report once caught up."""
+    return _stream_report(spark, _state(spark, "stream_report", source_dir), source_dir)
+
+
+def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both raw tables into the alert history; returns the current alerts once caught up."""
+    st = _state(spark, "stream_alerts", source_dir)
+    location = st.path("alerts")
+    alert_stream.update_alerts(spark, _stream_report(spark, st, source_dir, location), params(spark), location)
+    return alert_stream.current_alerts(spark, location)

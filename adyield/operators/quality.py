@@ -186,6 +186,13 @@ def _summary_rows(counts: DataFrame, checks: Sequence[tuple[str, str, str, str]]
     return counts.select(F.inline(rows))
 
 
+#: Checks of severity error that single rows of a staged relation can fail, and when they do.
+ROW_LIMITS = {
+    "staged_orders": {"not_null_order_value_eur": "order_value_eur is null", "min_order_value_eur": "order_value_eur < 0"},
+    "staged_insights": {"min_spend_eur": "spend_eur < 0"},
+}
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

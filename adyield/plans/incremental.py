@@ -548,8 +548,7 @@ def write_stored_report(spark: SparkSession, st: IncrementalStore, params: RunPa
     spend = _or_empty(spark, store.read_table(spark, st.daily_spend, DAILY_SPEND_SCHEMA), DAILY_SPEND_SCHEMA)
     orders = _or_empty(spark, store.read_table(spark, st.daily_orders, DAILY_ORDER_SCHEMA), DAILY_ORDER_SCHEMA)
     report = report_from_daily(spark, spend, orders, params.start_date, params.resolved_as_of(), params.window_days)
-    store.write_report(report.checkpoint(eager=True), st.report)
-    return spark.read.parquet(st.report)
+    return store.write_report(report, st.report)
 
 
 def refresh_incremental(

@@ -1,14 +1,16 @@
 """The nightly refresh, the morning alert and the whole checked daily run.
 
-The refresh stages both raw tables once (checkpointed to the shared checkpoint folder, so
-checks and the build read the same materialised rows and a lost executor does not force a
-second deduplication of the raw history), checks them, and replaces the stored report only
-when no error-severity check failed. The alert reads yesterday from the stored report and
-puts at most one message per run day into the outbox.
+The refresh stages both raw tables once and stores the result as Parquet, so that checks and the
+build read the same rows, and only the columns that they need. It checks them, and replaces the
+stored report only when no error-severity check failed. Another form of it sets the rows aside
+that fail a check, and goes on with the others. All stored tables can be read by name afterwards.
+The alert reads yesterday from the stored report and puts at most one message per run day into
+the outbox.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 
 from adyield.config import RunParams
 from adyield.operators import alerts, quality
-from adyield.operators.report import REPORT_SCHEMA
+from adyield.operators.metrics import daily_ad_spend, daily_orders, first_order_per_customer
+from adyield.operators.report import REPORT_SCHEMA, report_from_daily
 from adyield.operators.staging import stage_ad_insights, stage_orders
-from adyield.plans.build import ReportBuild, build_from_staged
+from adyield.plans.build import ReportBuild
+from adyield.plans.mornings import morning_decisions
 from adyield.session import ensure_checkpoint_dir
 from adyield.sources import store
 
-#: View names under which a refresh exposes its relations to SQL.
+#: Names under which SQL can read what a refresh has stored beside the report.
 VIEW_NAMES = {
     "staged_orders": "staged_orders",
     "staged_insights": "staged_ad_insights",
@@ -30,6 +34,8 @@ VIEW_NAMES = {
     "daily_orders": "daily_orders",
     "daily_spend": "daily_ad_spend",
 }
+#: Stored table of the rows that a refresh has set aside, beside the others.
+QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
@@ -44,17 +50,31 @@ def _has_error(rows: list[Row]) -> bool:
     return any(r["status"] == quality.ERROR for r in rows)
 
 
-def stage_and_keep(spark: SparkSession, raw_orders: DataFrame, raw_insights: DataFrame, params: RunParams) -> ReportBuild:
-    """Stage both sources once, checkpointed, and derive the report relations from them."""
-    ensure_checkpoint_dir(spark)
-    staged_orders = stage_orders(raw_orders, params.tz).checkpoint(eager=True)
-    staged_insights = stage_ad_insights(raw_insights).checkpoint(eager=True)
-    return build_from_staged(spark, staged_orders, staged_insights, params)
+def relation_location(report_location: str, relation: str) -> str:
+    """Where a refresh keeps a relation that belongs to a report."""
+    return f"{report_location}_{relation}"
+
+
+def build_and_keep(spark: SparkSession, staged_orders: DataFrame, staged_insights: DataFrame, params: RunParams, report_location: str) -> ReportBuild:
+    """Store the staged rows and what the report is made of, each computed once, and name them."""
+
+    def kept(relation: str, rows: DataFrame) -> DataFrame:
+        location = relation_location(report_location, relation)
+        stored = store.replace_table(rows, location)
+        store.name_table(spark, VIEW_NAMES[relation], location)
+        return stored
 
+    orders, insights = kept("staged_orders", staged_orders), kept("staged_insights", staged_insights)
+    first = kept("first_orders", first_order_per_customer(orders))
+    by_day = kept("daily_orders", daily_orders(orders, first).coalesce(1))
+    spend = kept("daily_spend", daily_ad_spend(insights).coalesce(1))
+    report = report_from_daily(spark, spend, by_day, params.start_date, params.resolved_as_of(), params.window_days)
+    return ReportBuild(orders, insights, first, by_day, spend, report)
 
-def publish_build_views(build: ReportBuild) -> list[str]:
-    """Expose staged orders and insights, first orders, daily orders and daily spend."""
-    return store.publish_views({view: getattr(build, field) for field, view in VIEW_NAMES.items()})
+
+def stage_and_keep(spark: SparkSession, raw_orders: DataFrame, raw_insights: DataFrame, params: RunParams, report_location: str) -> ReportBuild:
+    """Stage both sources, and store and name all relations of the report."""
+    return build_and_keep(spark, stage_orders(raw_orders, params.tz), stage_ad_insights(raw_insights), params, report_location)
 
 
 def refresh_report(
@@ -63,28 +83,57 @@ def refresh_report(
     raw_insights: DataFrame,
     params: RunParams,
     report_location: str,
-    build: ReportBuild | None = None,
 ) -> RefreshResult:
-    """Stage, check, build and store the report.
+    """Stage, check, build and store the report, which SQL can then read by its table name.
 
     A staging check failing with severity error stops the run before anything is written,
     leaving the stored report as it was. Otherwise the stored report is replaced in full and
     the three report checks run on it; spend without orders only warns.
     """
-    build = build or stage_and_keep(spark, raw_orders, raw_insights, params)
-    publish_build_views(build)
+    build = stage_and_keep(spark, raw_orders, raw_insights, params, report_location)
     staging = quality.with_status(quality.staging_checks(build.staged_orders, build.staged_insights)).collect()
     if _has_error(staging):
         return RefreshResult(build.report, staging, [], False)
-    store.write_report(build.report, report_location)
-    stored = spark.read.parquet(report_location)
+    stored = store.write_report(build.report, report_location)
+    store.name_table(spark, params.report_table, report_location)
     checks = quality.with_status(quality.report_checks(stored)).collect()
     return RefreshResult(stored, staging, checks, True)
 
 
-def store_report(report: DataFrame, report_location: str) -> None:
-    """Replace the stored report without checks (used to seed or repair the table)."""
-    store.write_report(report, report_location)
+def _set_aside(spark: SparkSession, staged: DataFrame, relation: str, limits: dict[str, str], location: str) -> tuple[DataFrame, DataFrame]:
+    """Store staged rows once, and split them into those that pass all limits and the others.
+
+    The others have the name of the first check that they fail, and their relation.
+    """
+    failed = F.coalesce(*[F.when(F.expr(broken), F.lit(check)) for check, broken in limits.items()])
+    stored = store.replace_table(staged.withColumn("check", failed), location)
+    return stored.where("check is null").drop("check"), stored.where("check is not null").withColumn("relation", F.lit(relation))
+
+
+def refresh_with_quarantine(spark: SparkSession, raw_orders: DataFrame, raw_insights: DataFrame, params: RunParams, report_location: str) -> RefreshResult:
+    """Set bad staged rows aside, then check, build and store the report from all others.
+
+    Orders without a value or with one below 0 and ad figures with spend below 0 go to a stored
+    table of their own, with the check that they fail; no older version takes their place. The
+    report is stored if the remaining data pass all checks of severity error. The stored report,
+    the relations behind it and the rows set aside (``<report table>_quarantine``) have names in SQL.
+    """
+    found = [
+        _set_aside(spark, rows, VIEW_NAMES[relation], quality.ROW_LIMITS[relation], relation_location(report_location, f"checked_{relation}"))
+        for relation, rows in (("staged_orders", stage_orders(raw_orders, params.tz)), ("staged_insights", stage_ad_insights(raw_insights)))
+    ]
+    (orders, bad_orders), (insights, bad_insights) = found
+    quarantine = relation_location(report_location, QUARANTINE)
+    store.replace_table(bad_orders.unionByName(bad_insights, allowMissingColumns=True), quarantine)
+    store.name_table(spark, f"{params.report_table}_{QUARANTINE}", quarantine)
+    build = build_and_keep(spark, orders, insights, params, report_location)
+    checks = quality.quality_summary(build.staged_orders, build.staged_insights, build.report).collect()
+    staging, of_report = ([r for r in checks if (r["relation"] == "report") == is_report] for is_report in (False, True))
+    if _has_error(checks):
+        return RefreshResult(build.report, staging, of_report, False)
+    stored = store.write_report(build.report, report_location)
+    store.name_table(spark, params.report_table, report_location)
+    return RefreshResult(stored, staging, of_report, True)
 
 
 def daily_roas_alert(
@@ -98,18 +147,29 @@ def daily_roas_alert(
     """
     as_of = params.resolved_as_of()
     yesterday = params.yesterday()
-    stored = store.read_table(spark, report_location)
+    stored = store.read_current(spark, report_location)
     if stored is None:
         stored = spark.createDataFrame([], REPORT_SCHEMA)
     day = alerts.expected_days(spark, yesterday, yesterday)
     classified = alerts.classify_days(day, alerts.report_yesterday(stored, as_of), params.threshold)
     messages = alerts.route_alerts(classified, params.threshold, params.report_table)
-    if messages.isEmpty():
-        store.withdraw_outbox_entry(spark, outbox_location, as_of)
-        return messages
-    store.write_outbox(messages, outbox_location, as_of)
-    entry = store.read_outbox(spark, outbox_location)
-    return entry.where(F.col("as_of") == F.lit(as_of.isoformat())).select(*store.OUTBOX_SCHEMA.fieldNames())
+    dated = messages.withColumn("sent_at", F.lit(params.resolved_now())).withColumn("as_of", F.lit(as_of.isoformat()))
+    return store.replace_outbox_days(dated, outbox_location, as_of, as_of).select(*store.MESSAGE_COLUMNS)
+
+
+def alert_outbox_history(spark: SparkSession, raw_orders: DataFrame, raw_insights: DataFrame, params: RunParams, outbox_location: str) -> DataFrame:
+    """Store the message of every morning up to ``as_of``, with the figures known that morning.
+
+    Returns one row per run day with a message: (run_date, sent_at, report_date, action, text, payload).
+    """
+    ensure_checkpoint_dir(spark)
+    # One row per run day, which several steps read.
+    decisions = morning_decisions(spark, raw_orders, raw_insights, params).checkpoint()
+    messages = alerts.route_alerts(decisions, params.threshold, params.report_table)
+    dated = messages.join(F.broadcast(decisions.select("report_date", "sent_at", F.col("run_date").cast("string").alias("as_of"))), "report_date")
+    first, last = params.start_date + dt.timedelta(days=1), params.resolved_as_of()
+    stored = store.replace_outbox_days(dated, outbox_location, first, last)
+    return stored.select(F.col("as_of").cast("date").alias("run_date"), "sent_at", *store.MESSAGE_COLUMNS)
 
 
 def checked_daily_refresh(
@@ -135,12 +195,12 @@ def checked_daily_refresh(
     ).collect()
     results = [(r["source"], "freshness", r["status"]) for r in fresh]
     if not any(status == quality.ERROR for _, _, status in results):
-        build = stage_and_keep(spark, raw_orders, raw_insights, params)
-        publish_build_views(build)
+        build = stage_and_keep(spark, raw_orders, raw_insights, params, report_location)
         checks = quality.quality_summary(build.staged_orders, build.staged_insights, build.report).collect()
         results += [(r["relation"], r["check"], r["status"]) for r in checks]
         if not any(status == quality.ERROR for _, _, status in results):
             store.write_report(build.report, report_location)
+            store.name_table(spark, params.report_table, report_location)
             daily_roas_alert(spark, params, report_location, outbox_location)
     published = not any(status == quality.ERROR for _, _, status in results)
     return spark.createDataFrame(

@@ -24,6 +24,7 @@ from adyield.config import RunParams
 from adyield.plans import incremental as inc
 from adyield.session import ensure_checkpoint_dir
 from adyield.sources.tables import INSIGHT_COLUMNS, ORDER_COLUMNS, require_columns
+from adyield.streaming.alerts import update_alerts
 
 STREAM_SOURCE = "stream"
 
@@ -135,11 +136,17 @@ def stream_daily_report(
     params: RunParams,
     checkpoint: str,
     continuous: bool = False,
+    alerts_location: str | None = None,
 ):
-    """Maintain the stored report from both raw streams, revising past days as rows arrive."""
+    """Maintain the stored report from both raw streams, revising past days as rows arrive.
+
+    With ``alerts_location``, the alert history there follows every change of the report.
+    """
     ensure_checkpoint_dir(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_report_batch(batch.sparkSession, st, batch, batch_id, params)
+        if alerts_location:
+            update_alerts(batch.sparkSession, inc.store.read_current(batch.sparkSession, st.report), params, alerts_location)
 
     return _run(tagged_union(orders, insights), apply, checkpoint, continuous)

@@ -1,8 +1,4 @@
-"""Small raw tables built by the tests, including odd rows.
-
-The orders and ad figures of the four-day example are a common worked example of this report;
-all other ids, codes and amounts are made up for the tests.
-"""
+"""Small raw tables, made up for the tests, with odd rows."""
 
 from __future__ import annotations
 
@@ -26,24 +22,33 @@ def d(s: str) -> dt.date:
     return dt.date.fromisoformat(s)
 
 
-def golden_orders(spark: SparkSession) -> DataFrame:
+def loaded(utc: str) -> str:
+    """The id of a load that ran at this UTC time."""
+    return f"{int(ts(utc).replace(tzinfo=dt.timezone.utc).timestamp())}.25"
+
+
+def shop_week_orders(spark: SparkSession) -> DataFrame:
+    """Orders around 10 to 13 February 2025: an old customer, an edit, a guest after midnight."""
     rows = [
-        ("o1", "c1", ts("2025-01-01 10:00"), 50.0, None, "1735797600.1"),
-        ("o1", "c1", ts("2025-01-01 10:00"), 50.0, None, "1735884000.1"),
-        ("o2", "c1", ts("2025-01-01 12:00"), 30.0, None, "1735797600.1"),
-        ("o3", "c2", ts("2025-01-01 23:30"), 40.0, "INFLU10", "1735797600.1"),
-        ("o4", "c1", ts("2025-01-03 09:00"), 20.0, None, "1735970400.1"),
-        ("o5", None, ts("2025-01-03 11:00"), 25.0, "", "1735970400.1"),
+        ("a1", "anna", ts("2025-02-09 15:00"), 12.0, None, loaded("2025-02-10 05:00")),
+        ("a2", "anna", ts("2025-02-10 08:00"), 99.99, "VALENTIN", loaded("2025-02-11 05:00")),
+        ("b1", "berta", ts("2025-02-10 22:45"), 60.01, None, loaded("2025-02-11 05:00")),
+        ("b1", "berta", ts("2025-02-10 22:45"), 55.01, None, loaded("2025-02-12 05:00")),
+        ("c1", None, ts("2025-02-11 23:10"), 18.5, " ", loaded("2025-02-12 05:00")),
+        ("c2", "carl", ts("2025-02-12 10:00"), 31.5, "FRIEND", loaded("2025-02-13 06:00")),
+        ("a3", "anna", ts("2025-02-12 11:00"), 20.0, None, loaded("2025-02-13 06:00")),
     ]
     return spark.createDataFrame(rows, RAW_ORDERS)
 
 
-def golden_insights(spark: SparkSession) -> DataFrame:
+def shop_week_insights(spark: SparkSession) -> DataFrame:
+    """Ad figures of the same days: a correction, two campaigns, a day without orders."""
     rows = [
-        (d("2025-01-01"), "k1", 40.0, 1000, 20, "1735797600.1"),
-        (d("2025-01-01"), "k1", 45.0, 1100, 22, "1735884000.1"),
-        (d("2025-01-02"), "k1", 30.0, 800, 15, "1735884000.1"),
-        (d("2025-01-04"), "k1", 20.0, 500, 10, "1736056800.1"),
+        (d("2025-02-10"), "m1", 50.0, 900, 30, loaded("2025-02-11 05:00")),
+        (d("2025-02-10"), "m1", 62.5, 1000, 33, loaded("2025-02-12 05:00")),
+        (d("2025-02-10"), "m2", 10.0, 100, 2, loaded("2025-02-11 05:00")),
+        (d("2025-02-12"), "m1", 25.0, 400, 9, loaded("2025-02-13 05:00")),
+        (d("2025-02-13"), "m1", 8.0, 150, 4, loaded("2025-02-14 06:00")),
     ]
     return spark.createDataFrame(rows, RAW_INSIGHTS)
 

@@ -1,7 +1,4 @@
-"""Alert decisions, message texts and the morning job over a stored report.
-
-The decision cases are the usual worked cases of this alert; other figures are made up.
-"""
+"""Alert decisions, message texts and the morning job over a stored report."""
 
 from __future__ import annotations
 
@@ -19,75 +16,50 @@ from adyield.plans.refresh import daily_roas_alert
 from adyield.sources import store
 from fixtures import alert_rows
 
-DAY = dt.date(2026, 9, 20)
-
-# (spend, orders, roas) -> expected action; revenue 0, no new customers, NULL CAC.
-DECISIONS = [
-    (0, 5, None, "no_action"),
-    (200, 0, 0, "data_warning"),
-    (200, 3, 1.2, "roas_alert"),
-    (200, 4, 1.5, "no_action"),
-    (200, 9, 2.8, "no_action"),
+FIRST, DAY = dt.date(2025, 5, 1), dt.date(2025, 5, 8)
+
+#: Per day: spend, revenue, orders, new customers, ROAS, CAC, and the action at a threshold of 1.8.
+DAYS = [
+    (0, 95, 4, 1, None, 0, "no_action"),
+    (0, 0, 0, 0, None, None, "no_action"),
+    (64, 0, 0, 0, 0, None, "data_warning"),
+    (64, 0, 2, 1, 0, 64, "roas_alert"),
+    (50, 89.99, 3, 2, "1.7998", 25, "roas_alert"),
+    (50, 90, 3, 0, "1.8", None, "no_action"),
+    (-5, 0, 0, 0, 0, None, "roas_alert"),
 ]
 
 
-@pytest.mark.parametrize("spend,orders,roas,expected", DECISIONS)
-def test_decision(spark, spend, orders, roas, expected):
-    report = alert_rows(spark, [(DAY, spend, 0, orders, 0, roas, None)])
-    got = alerts.classify_alerts(alerts.expected_days(spark, DAY, DAY), report, 1.5).collect()
-    assert [(r["report_date"], r["action"]) for r in got] == [(DAY, expected)]
-
+def _classified(spark, threshold=1.8):
+    rows = [(FIRST + dt.timedelta(days=k), *day[:-1]) for k, day in enumerate(DAYS)]
+    return alerts.classify_days(alerts.expected_days(spark, FIRST, DAY), alert_rows(spark, rows), threshold)
 
-def test_missing_row_is_missing_data(spark):
-    report = alert_rows(spark, [])
-    got = alerts.classify_alerts(alerts.expected_days(spark, DAY, DAY), report, 1.5).collect()
-    assert got[0]["action"] == "missing_data"
 
+def test_decisions_of_a_week_and_a_missing_day(spark):
+    got = [r["action"] for r in _classified(spark).orderBy("report_date").collect()]
+    assert got == [day[-1] for day in DAYS] + ["missing_data"]
 
-def test_just_below_threshold_alerts(spark):
-    report = alert_rows(spark, [(DAY, 100000.00, 149999.99, 7, 1, 1.4999999, 100000)])
-    classified = alerts.classify_days(alerts.expected_days(spark, DAY, DAY), report, 1.5)
-    msg = alerts.roas_alert_payload(classified, 1.5).first()
-    assert msg["text"] == "ROAS-Warnung: 1,50 am 2026-09-20"
 
-
-def test_roas_message(spark):
-    report = alert_rows(spark, [(DAY, 1234.5, 0, 3, 0, 1.2, None)])
-    classified = alerts.classify_days(alerts.expected_days(spark, DAY, DAY), report, 1.5)
-    msg = alerts.roas_alert_payload(classified, 1.5).first()
-    assert msg["text"] == "ROAS-Warnung: 1,20 am 2026-09-20"
-    payload = json.loads(msg["payload"])
-    assert payload["text"] == msg["text"]
+def test_messages_of_the_same_days(spark):
+    got = {r["report_date"].day: r for r in alerts.route_alerts(_classified(spark), 1.8, "figures").collect()}
+    assert sorted(got) == [3, 4, 5, 7, 8]
+    assert got[5]["text"] == "ROAS-Warnung: 1,80 am 2025-05-05"
+    payload = json.loads(got[5]["payload"])
     header, section, context = payload["blocks"]
-    assert header == {"type": "header", "text": {"type": "plain_text", "text": "ROAS unter der Schwelle"}}
-    texts = [f["text"] for f in section["fields"]]
-    assert texts == [
-        "*Datum*\n2026-09-20",
-        "*Blended ROAS*\n1,20 (Schwelle 1,5)",
-        "*Meta-Spend*\n1.234,50 €",
-        "*Umsatz*\n0,00 €",
-        "*Neukunden*\n0",
-        "*CAC*\n–",
+    assert payload["text"] == got[5]["text"] and header["text"]["text"] == "ROAS unter der Schwelle"
+    assert [f["text"] for f in section["fields"]] == [
+        "*Datum*\n2025-05-05",
+        "*Blended ROAS*\n1,80 (Schwelle 1,8)",
+        "*Meta-Spend*\n50,00 €",
+        "*Umsatz*\n89,99 €",
+        "*Neukunden*\n2",
+        "*CAC*\n25,00 €",
     ]
-    assert all(f["type"] == "mrkdwn" for f in section["fields"])
-    assert context["type"] == "context" and "Blended ROAS" in context["elements"][0]["text"]
+    assert {f["type"] for f in section["fields"]} == {"mrkdwn"} and len(context["elements"]) == 1
     assert set(section) == {"type", "fields"} and set(header) == {"type", "text"}
-
-
-def test_data_warning_message(spark):
-    report = alert_rows(spark, [(DAY, 200, 0, 0, 0, 0, None)])
-    classified = alerts.classify_days(alerts.expected_days(spark, DAY, DAY), report, 1.5)
-    msg = alerts.data_warning_payload(classified).first()
-    assert msg["text"].startswith(":warning: Bitte prüfen: Am 2026-09-20 gab es Meta-Spend von 200,00 €")
-    assert "keine einzige Bestellung" in msg["text"]
-    assert json.loads(msg["payload"]) == {"text": msg["text"]}
-
-
-def test_missing_data_message(spark):
-    classified = alerts.classify_days(alerts.expected_days(spark, DAY, DAY), alert_rows(spark, []), 1.5)
-    msg = alerts.missing_data_payload(classified, "report_daily").first()
-    assert msg["text"] == ":warning: Für gestern gibt es keine Zeile in report_daily. Bitte die Pipeline prüfen."
-    assert json.loads(msg["payload"]) == {"text": msg["text"]}
+    assert "Am 2025-05-03 gab es Meta-Spend von 64,00 €, aber keine einzige Bestellung" in got[3]["text"]
+    assert "keine Zeile in figures." in got[8]["text"]
+    assert all(json.loads(got[day]["payload"]) == {"text": got[day]["text"]} for day in (3, 8))
 
 
 @pytest.mark.parametrize(
@@ -104,34 +76,19 @@ def test_euro_text(spark):
     assert [r["s"] for r in rows] == ["1.234,50 €", "–"]
 
 
-# Flow scenarios for the morning job: (spend, revenue, orders, new, roas, cac) -> message fragment.
-FLOWS = [
-    ((1234.50, 1481.40, 21, 17, 1.2, 72.62), "ROAS-Warnung"),
-    ((500, 1400, 30, 12, 2.8, 41.67), None),
-    ((200, 0, 0, 0, 0, None), "keine einzige Bestellung"),
-    ((0, 300, 8, 3, None, 0), None),
-    (None, "keine Zeile"),
-]
-
-
-@pytest.mark.parametrize("values,fragment", FLOWS)
-def test_morning_job(spark, tmp_path, values, fragment):
-    report_location = str(tmp_path / "report_daily")
-    outbox = str(tmp_path / "outbox")
-    if values is not None:
-        rows = alert_rows(spark, [(DAY, *values)])
-        full = rows.select(
-            *[F.col(c) if c in rows.columns else F.lit(None).cast(REPORT_SCHEMA[c].dataType).alias(c) for c in REPORT_SCHEMA.fieldNames()]
-        )
-        store.write_report(full, report_location)
-    params = RunParams(as_of=dt.date(2026, 9, 21))
-    got = daily_roas_alert(spark, params, report_location, outbox).collect()
-    stored = store.read_outbox(spark, outbox)
-    if fragment is None:
-        assert got == [] and stored is None
-    else:
-        assert len(got) == 1 and fragment in got[0]["text"] and got[0]["report_date"] == DAY
+@pytest.mark.parametrize("day", range(1, 9))
+def test_morning_job(spark, tmp_path, day):
+    report_location, outbox = str(tmp_path / "report"), str(tmp_path / "outbox")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA.fields if f.name not in alerts.ALERT_INPUT_COLUMNS]
+    store.write_report(_classified(spark).where("action <> 'missing_data'").drop("action").select("*", *missing), report_location)
+    params = RunParams(as_of=dt.date(2025, 5, day + 1), threshold=1.8)
+    expected = [*(row[-1] for row in DAYS), "missing_data"][day - 1]
+    for _ in range(2):
         # A rerun for the same run day replaces the entry instead of adding one.
-        daily_roas_alert(spark, params, report_location, outbox)
-        stored = store.read_outbox(spark, outbox).collect()
-        assert len(stored) == 1 and stored[0]["as_of"] is not None
+        got = daily_roas_alert(spark, params, report_location, outbox).collect()
+        stored = store.read_outbox(spark, outbox)
+        if expected == "no_action":
+            assert got == [] and stored is None
+        else:
+            assert [(r["action"], r["report_date"].day) for r in got] == [(expected, day)]
+            assert [r["as_of"] for r in stored.collect()] == [params.as_of.isoformat()]

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from adyield.config import RunParams
+from adyield.operators.alerts import classify_days, expected_days, route_alerts
 from adyield.plans import incremental as inc
 from adyield.plans.build import build_report
+from adyield.sources import store
 from adyield.sources.tables import INSIGHT_COLUMNS, ORDER_COLUMNS
+from adyield.streaming import alerts
 from adyield.streaming import staged as streams
+from fixtures import shop_week_insights, shop_week_orders
 from test_incremental import PARAMS, _insights, _orders
 
 
@@ -57,4 +64,48 @@ def test_report_stream_equals_full_build(spark, tmp_path):
             checkpoint,
         )
     expected = build_report(spark, orders, insights, PARAMS).report
-    assert _rows(spark.read.parquet(st.report)) == _rows(expected)
+    assert _rows(store.read_current(spark, st.report)) == _rows(expected)
+
+
+def test_alert_stream_notes_each_change_once_in_spite_of_stops(spark, tmp_path, monkeypatch):
+    params = RunParams(start_date=dt.date(2025, 2, 10), as_of=dt.date(2025, 2, 14), alert_days_from=dt.date(2025, 2, 9))
+    # The 12th first has no orders, then only the guest's, then all of them.
+    insights = shop_week_insights(spark)
+    late = F.col("order_id").isin("a3", "c2")
+    steps = [shop_week_orders(spark).where(~late & (F.col("order_id") != "c1")), shop_week_orders(spark).where("order_id = 'c1'"), shop_week_orders(spark).where(late)]
+    switch = store.make_current
+
+    def run(name, stops):
+        orders_dir, insights_dir, at = (str(tmp_path / name / part) for part in ("orders", "insights", "alerts"))
+        st, calls = inc.IncrementalStore(str(tmp_path / name / "state")), []
+
+        def stopping(session, location, folder):
+            calls.append(location)
+            if ("before", len(calls)) in stops:
+                raise RuntimeError("made to stop")
+            switch(session, location, folder)
+            if ("after", len(calls)) in stops:
+                raise RuntimeError("made to stop")
+
+        monkeypatch.setattr(store, "make_current", stopping)
+        _drop(insights, insights_dir, "load=0")
+        failed = 0
+        for step, orders in enumerate(steps):
+            _drop(orders, orders_dir, f"load={step}")
+            while True:
+                sources = streams.raw_stream(spark, orders_dir, ORDER_COLUMNS), streams.raw_stream(spark, insights_dir, INSIGHT_COLUMNS)
+                try:
+                    streams.stream_daily_report(spark, st, *sources, params, str(tmp_path / name / "checkpoint"), alerts_location=at)
+                    break
+                except StreamingQueryException:
+                    failed += 1
+        assert failed == len(stops)
+        changes = alerts.action_changes(spark, at).orderBy("report_date", "noticed_at").collect()
+        assert [(r["report_date"].day, r["old_action"], r["new_action"]) for r in changes] == [(12, "data_warning", "roas_alert"), (12, "roas_alert", "no_action")]
+        return _rows(alerts.current_alerts(spark, at))
+
+    report = build_report(spark, shop_week_orders(spark), insights, params).report
+    expected = classify_days(expected_days(spark, *params.alert_days()), report, params.threshold)
+    expected = _rows(route_alerts(expected, params.threshold, params.report_table))
+    # Each batch switches the report and then the alerts.
+    assert run("stops", {("before", 3), ("after", 5), ("before", 7), ("after", 8), ("after", 10)}) == expected
