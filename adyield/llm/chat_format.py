@@ -61,10 +61,12 @@ class PartVisitor:
 
     def text(self, state: Column, part: Column, for_loss: Column) -> Column:
         text = escaped(F.coalesce(part["text"], F.lit("")))
-        begin = F.char_length(state["text"])
+        # Two parts could form a control string together, so their seam may need a backslash too.
+        seam = F.when(state["text"].rlike(r"<\\*\z") & text.rlike(r"\A\\*\|"), "\\").otherwise("")
+        begin = F.char_length(state["text"]) + F.char_length(seam)
         span = F.struct(begin.alias("start"), (begin + F.char_length(text)).alias("stop"))
         loss = F.when(for_loss, F.concat(state["loss"], F.array(span))).otherwise(state["loss"])
-        return F.struct(F.concat(state["text"], text).alias("text"), loss.alias("loss"), state["attachments"].alias("attachments"))
+        return F.struct(F.concat(state["text"], seam, text).alias("text"), loss.alias("loss"), state["attachments"].alias("attachments"))
 
     def attachment(self, state: Column, part: Column, tokens: Column) -> Column:
         added = F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"), tokens.cast("long").alias("tokens"))

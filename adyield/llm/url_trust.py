@@ -84,7 +84,9 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], damping: flo
     ruled = ruled.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
 
     found = pages.select(url_host(F.col("url")).alias("origin"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK)))).alias("link"))
-    edges = found.select("origin", url_host(F.col("link")).alias("target")).where("origin <> '' and target <> '' and origin <> target")
+    # A link may leave out the scheme, which is then the page's.
+    target = url_host(F.regexp_replace("link", "^//", "http://"))
+    edges = found.select("origin", target.alias("target")).where("origin <> '' and target <> '' and origin <> target")
     edges = settled(edges.groupBy("origin", "target").agg(F.count("*").alias("n")))
     forward = edges.select(F.lit("trust").alias("kind"), "origin", "target", "n")
     backward = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("origin"), F.col("origin").alias("target"), "n")
