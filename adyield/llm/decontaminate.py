@@ -17,8 +17,10 @@ from adyield.llm.tables import SPACE, settled
 MASKS = ("1110010111", "1101101011")
 #: A benchmark with more hashes than this is joined by shuffling instead of being sent to all.
 MOST_SENT = 1_000_000
-#: What a differing word costs, in matching words, and the matching words that an overlap needs.
-MISMATCH, LEAST_OVERLAP = 2, 12
+#: What a differing word costs, in matching words.
+MISMATCH = 2
+#: The matching words that an overlap needs: so many, or this share of a shorter item.
+LEAST_OVERLAP, LEAST_SHARE = 12, 0.6
 
 
 def words(text: Column) -> Column:
@@ -53,8 +55,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark item found in a document, with the best overlap for the pair.
 
     An overlap is a stretch of both texts, word against word, with at least LEAST_OVERLAP
-    matching words after MISMATCH is taken off for each that differs. Items shorter than a mask
-    can't be found, and a null or blank text contains nothing. Rows that repeat an id count as
+    matching words (in items of fewer than 20 words, LEAST_SHARE of them) after MISMATCH is taken
+    off for each that differs. Items shorter than a mask, which has ten words, can't be found, and a null or blank text contains nothing. Rows that repeat an id count as
     one. Other columns are ignored.
 
     Columns: doc_id, item_id, overlap (matching words less the cost of others), at (where the
@@ -64,7 +66,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = _seeded(docs, "doc_id").join(sent_if_small(items, MOST_SENT), "seed")
     hits = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")).distinct()
 
-    found = hits.join(docs.select("doc_id", words(F.col("text")).alias("doc_words")), "doc_id")
+    # Few documents have a hit; only their texts are read again.
+    found = docs.select("doc_id", "text").join(sent_if_small(settled(hits), MOST_SENT), "doc_id")
+    found = found.select("doc_id", "item_id", "at", words(F.col("text")).alias("doc_words"))
     passages = settled(benchmark.select("item_id", words(F.col("text")).alias("item_words")))
     found = found.join(sent_if_small(passages, MOST_SENT // 100), "item_id")
     # The best stretch: a running score that starts again whenever it falls below nothing.
@@ -72,5 +76,6 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = lambda i: F.coalesce(F.when(F.col("at") + i >= 0, F.get("doc_words", F.col("at") + i)) == F.get("item_words", i), F.lit(False))
     step = lambda s, i: F.greatest(F.lit(0), s["now"] + F.when(same(i), 1).otherwise(-MISMATCH))
     best = F.aggregate(places, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), lambda s, i: F.struct(step(s, i).alias("now"), F.greatest(s["best"], step(s, i)).alias("best")), lambda s: s["best"])
-    scored = found.select("doc_id", "item_id", "at", best.alias("overlap")).where(F.col("overlap") >= LEAST_OVERLAP)
+    needed = F.least(F.lit(LEAST_OVERLAP), F.ceil(LEAST_SHARE * F.size("item_words")))
+    scored = found.select("doc_id", "item_id", "at", best.alias("overlap"), needed.alias("needed")).where("overlap >= needed")
     return scored.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.max_by("at", "overlap").alias("at"))
