@@ -15,29 +15,47 @@ from adyield.llm.token_files import scratch_path
 from adyield.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``: the document's id, or a negative number from its text if it has none."""
+    return docs.withColumn("_key", F.coalesce("doc_id", -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The documents as an operator sees them, whose decisions then hold for keys."""
+    return keyed.withColumn("doc_id", F.col("_key")).drop("_key")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that don't read like those labelled good."""
-    good = resampling.resampled(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Drops documents that don't read like those labelled good; without labels all stay.
+
+    Here and in the next stages, documents without an id go by their text, and rows that repeat
+    an id share its fate. An empty table stays empty.
+    """
+    keyed = _keyed(docs)
+    good = resampling.resampled(_by_key(keyed), read_table(spark, sf_dir, "labels"))
+    return keyed.join(good.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    copies = jaccard_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    copies = jaccard_join.similar_documents(_by_key(keyed)).where("doc_id <> component_id")
+    return keyed.join(copies.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    leaks = decontaminate.overlaps(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = decontaminate.overlaps(_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each source in proportion to its weight: a document stays, repeats or goes."""
-    copies = mixing.mixed_sources(docs, MIX_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    keyed = _keyed(docs)
+    copies = mixing.mixed_sources(_by_key(keyed), MIX_WEIGHTS).where("copies > 0").groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    return docs.join(copies, "doc_id").withColumn("_copies", times).select(*docs.columns)
+    return keyed.join(copies, "_key").withColumn("_copies", times).select(*docs.columns)
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
