@@ -13,7 +13,6 @@ from adyield.config import RunParams
 from adyield.plans import refresh
 from adyield.plans.build import build_report
 from adyield.sources import store
-from datadir import data_root
 from fixtures import shop_week_insights, shop_week_orders
 
 # Newest loads: orders 2025-02-13 06:00 UTC, ad figures a day later.
@@ -81,16 +80,23 @@ def test_checked_run_stops_at_a_stale_source(spark, tmp_path):
     assert store.read_current(spark, report_at) is None and store.read_outbox(spark, outbox) is None
 
 
-def test_command_line_runs_a_job(spark, tmp_path):
+def test_command_line_runs_a_job_as_of_today(spark, tmp_path):
     from adyield.__main__ import main
 
-    folder = os.path.join(data_root(), "sf0.001")
-    out = str(tmp_path / "out")
+    shop_week_orders(spark).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    shop_week_insights(spark).write.parquet(str(tmp_path / "ad_insights.parquet"))
+    days = {}
     try:
-        assert main(["daily_report", folder, "--as-of", "2025-01-08", "--show", "0", "--out", out]) == 0
+        for as_of in (["--as-of", "2025-01-08"], []):
+            assert main(["daily_report", str(tmp_path), *as_of, "--show", "0", "--out", str(tmp_path / "out")]) == 0
+            days[len(as_of)] = spark.read.parquet(str(tmp_path / "out")).agg(F.max("report_date")).first()[0]
+            for name in ("as_of", "now", "alert_days_to"):
+                spark.conf.unset(f"adyield.{name}")
     finally:
-        spark.conf.unset("adyield.as_of")
-    assert spark.read.parquet(out).count() == 7
+        for name in ("as_of", "now", "alert_days_to"):
+            spark.conf.unset(f"adyield.{name}")
+    assert days[2] == dt.date(2025, 1, 7)
+    assert abs(days[0] - (dt.date.today() - dt.timedelta(days=1))) <= dt.timedelta(days=1)
 
 
 def test_rerun_takes_back_a_message_that_no_longer_holds(spark, tmp_path):
