@@ -27,11 +27,10 @@ DATA_WARNING = "data_warning"
 ROAS_ALERT = "roas_alert"
 
 # Message texts of the chat alerts (German, as the business reads them).
-ROAS_TEXT_PREFIX = "ROAS-Warnung: "
-ROAS_TEXT_DATE_JOIN = " am "
+ROAS_TEXT = "ROAS-Warnung: %s am %s"
 ROAS_HEADER = "ROAS unter der Schwelle"
 FIELD_LABELS = ("Datum", "Blended ROAS", "Meta-Spend", "Umsatz", "Neukunden", "CAC")
-THRESHOLD_LABEL = "Schwelle"
+ROAS_FIELD = "%s (Schwelle %s)"
 ROAS_FOOTNOTE = "Blended ROAS = Gesamtumsatz / Meta-Spend. Nicht der ROAS aus dem Meta Ads Manager."
 DATA_WARNING_PARTS = (
     ":warning: Bitte prüfen: Am ",
@@ -115,9 +114,7 @@ def _iso(c: Column) -> Column:
 
 
 def roas_alert_text() -> Column:
-    return F.concat(
-        F.lit(ROAS_TEXT_PREFIX), format_number_de(F.col("blended_roas"), 2), F.lit(ROAS_TEXT_DATE_JOIN), _iso(F.col("report_date"))
-    )
+    return F.format_string(ROAS_TEXT, format_number_de(F.col("blended_roas"), 2), _iso(F.col("report_date")))
 
 
 def _field(label: str, value: Column) -> Column:
@@ -131,7 +128,7 @@ def roas_alert_json(threshold: float) -> Column:
     threshold_de = format_number_de(F.lit(float(threshold)), 1)
     fields = F.array(
         _field(date, _iso(F.col("report_date"))),
-        _field(roas, F.concat(roas_de, F.lit(f" ({THRESHOLD_LABEL} "), threshold_de, F.lit(")"))),
+        _field(roas, F.format_string(ROAS_FIELD, roas_de, threshold_de)),
         _field(spend, format_eur(F.col("meta_spend_eur"))),
         _field(revenue, format_eur(F.col("revenue_eur"))),
         _field(new, F.col("new_customers").cast("string")),
