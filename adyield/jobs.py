@@ -24,7 +24,7 @@ from adyield.functions.columns import format_eur as eur
 from adyield.functions.columns import format_number_de as num
 from adyield.operators import alerts, budget, metrics, quality, report, staging
 from adyield.plans import incremental, mornings, refresh
-from adyield.plans.build import ReportBuild, build_report
+from adyield.plans.build import ReportBuild, build_over_all_days, build_report
 from adyield.session import run_params, table_location
 from adyield.sources import store, tables
 from adyield.streaming import alerts as alert_stream
@@ -341,7 +341,7 @@ def check_spend_without_orders(spark: SparkSession, source_dir: str) -> DataFram
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per data check with severity, failure count and status."""
-    b = _build(spark, source_dir)
+    b = build_over_all_days(spark, _raw_orders(spark, source_dir), _raw_insights(spark, source_dir), params(spark))
     return quality.quality_summary(b.staged_orders, b.staged_insights, b.report)
 
 

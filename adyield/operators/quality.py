@@ -1,8 +1,8 @@
 """Data checks and source freshness.
 
 A check returns its violating rows; no rows means it passes. ``quality_summary`` turns the
-nine checks of the report into one row each with a severity and a status, computing all
-staged-order counts in one pass and all staged-insight counts in another.
+nine checks of the report into one row each with a severity and a status, in one pass over each
+relation.
 """
 
 from __future__ import annotations
@@ -193,72 +193,67 @@ ROW_LIMITS = {
 }
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def _counts(df: DataFrame, keys: Sequence[str], repeated: str, **counts: str) -> DataFrame:
+    """One row of counts: keys that meet ``repeated``, and rows that meet each other condition.
+
+    Rows are counted per key first (``n_records``), so that one pass over ``df`` gives all counts.
+    """
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_records"), *[F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()]
+    )
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    return per_key.agg(F.count_if(F.expr(repeated)).alias("repeated"), *totals)
 
 
 def staging_checks(staged_orders: DataFrame, staged_insights: DataFrame) -> DataFrame:
-    """The six checks on staged data: (relation, check, severity, failures)."""
-    order_counts = staged_orders.agg(
-        F.count_if(F.col("order_id").isNull()).alias("null_id"),
-        F.count_if(F.col("order_value_eur").isNull()).alias("null_value"),
-        F.count_if(F.col("order_value_eur") < 0).alias("negative_value"),
+    """The six checks on staged data: (relation, check, severity, failures); one pass for each relation."""
+    orders = _counts(
+        staged_orders,
+        ["order_id"],
+        "n_records > 1 and order_id is not null",
+        null_id="order_id is null",
+        null_value="order_value_eur is null",
+        negative_value="order_value_eur < 0",
     )
-    parts = [
-        _summary_rows(
-            _count(check_unique(staged_orders, "order_id"), "n"),
-            [("staged_orders", "unique_order_id", ERROR, "n")],
-        ),
+    insights = _counts(staged_insights, ["spend_date", "campaign_id"], "n_records > 1", negative_spend="spend_eur < 0")
+    return _summary_rows(
+        orders,
+        [
+            ("staged_orders", "unique_order_id", ERROR, "repeated"),
+            ("staged_orders", "not_null_order_id", ERROR, "null_id"),
+            ("staged_orders", "not_null_order_value_eur", ERROR, "null_value"),
+            ("staged_orders", "min_order_value_eur", ERROR, "negative_value"),
+        ],
+    ).unionByName(
         _summary_rows(
-            order_counts,
+            insights,
             [
-                ("staged_orders", "not_null_order_id", ERROR, "null_id"),
-                ("staged_orders", "not_null_order_value_eur", ERROR, "null_value"),
-                ("staged_orders", "min_order_value_eur", ERROR, "negative_value"),
+                ("staged_ad_insights", "unique_spend_date_campaign_id", ERROR, "repeated"),
+                ("staged_ad_insights", "min_spend_eur", ERROR, "negative_spend"),
             ],
-        ),
-        _summary_rows(
-            _count(check_unique_combination(staged_insights, ["spend_date", "campaign_id"]), "n"),
-            [("staged_ad_insights", "unique_spend_date_campaign_id", ERROR, "n")],
-        ),
-        _summary_rows(
-            staged_insights.agg(F.count_if(F.col("spend_eur") < 0).alias("n")),
-            [("staged_ad_insights", "min_spend_eur", ERROR, "n")],
-        ),
-    ]
-    return _union(parts)
+        )
+    )
 
 
 def report_checks(report: DataFrame) -> DataFrame:
     """The three checks on the report: (relation, check, severity, failures)."""
-    counts = report.agg(
-        F.count_if(F.col("report_date").isNull()).alias("null_date"),
-        F.count_if((F.col("meta_spend_eur") > 0) & (F.col("orders") == 0)).alias("spend_no_orders"),
+    counts = _counts(
+        report,
+        ["report_date"],
+        "n_records > 1 and report_date is not null",
+        null_date="report_date is null",
+        spend_no_orders="meta_spend_eur > 0 and orders = 0",
     )
-    return _union(
+    return _summary_rows(
+        counts,
         [
-            _summary_rows(
-                _count(check_unique(report, "report_date"), "n"),
-                [("report", "unique_report_date", ERROR, "n")],
-            ),
-            _summary_rows(
-                counts,
-                [
-                    ("report", "not_null_report_date", ERROR, "null_date"),
-                    ("report", "spend_without_orders", WARN, "spend_no_orders"),
-                ],
-            ),
-        ]
+            ("report", "unique_report_date", ERROR, "repeated"),
+            ("report", "not_null_report_date", ERROR, "null_date"),
+            ("report", "spend_without_orders", WARN, "spend_no_orders"),
+        ],
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def with_status(checks: DataFrame) -> DataFrame:
     """Status per check: pass without failures, otherwise the check's severity."""
     return checks.withColumn("status", F.when(F.col("failures") == 0, F.lit(PASS)).otherwise(F.col("severity")))
@@ -269,7 +264,7 @@ def quality_summary(staged_orders: DataFrame, staged_insights: DataFrame, report
 
     Unique checks count distinct repeated values or tuples, not-null checks count NULL rows,
     range checks count rows below 0, and the spend-without-orders check counts its rows.
-    Only spend-without-orders has severity warn; all others are errors. Row-level counts of
-    a relation come from one aggregation pass.
+    Only spend-without-orders has severity warn; all others are errors. Each relation is
+    counted in one pass.
     """
-    return with_status(_union([staging_checks(staged_orders, staged_insights), report_checks(report)]))
+    return with_status(staging_checks(staged_orders, staged_insights).unionByName(report_checks(report)))
