@@ -466,9 +466,13 @@ def _new_first_orders(spark: SparkSession, st: IncrementalStore, merge: MergeRes
             | (F.col("w_customer") != F.col("p_customer"))
             | (F.col("w_day") != F.col("p_day"))
         )
-    ).select(F.col("p_customer").alias("customer_id"), F.col("p_day").alias("order_date"))
-    added = win.where(F.col("w_customer").isNotNull()).select(
-        F.col("w_customer").alias("customer_id"), F.col("w_day").alias("order_date")
+    ).select(F.col("p_customer").alias("customer_id"), F.col("p_day").alias("order_date")).distinct()
+    # One row per customer, and above one per customer and day, before anything is joined by customer:
+    # a single account may hold a large share of the merged orders.
+    added = (
+        win.where(F.col("w_customer").isNotNull())
+        .groupBy(F.col("w_customer").alias("customer_id"))
+        .agg(F.min("w_day").alias("order_date"))
     )
     customers = removed.select("customer_id").union(added.select("customer_id")).distinct()
     old_first = (
