@@ -29,11 +29,14 @@ def table_location(spark: SparkSession, name: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none, the jobs use ``_checkpoints`` under the table store.
+    When a local session names none, the jobs use ``_checkpoints`` under the table store. On a cluster
+    that folder may be out of some executors' reach, so there the setting is required.
     """
     named = _conf(spark, "spark.checkpoint.dir")
     if named:
         return named
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return os.path.join(store_dir(spark), "_checkpoints")
 
 
