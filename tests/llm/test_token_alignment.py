@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from adyield.llm import jobs, token_alignment
@@ -107,6 +108,15 @@ def test_documents_align_as_whole_texts(spark, docs, tokenizers, monkeypatch):
     assert [r["n_a"] for r in aligned([(None, "one"), (None, "one"), (1, None)]).orderBy("doc_id", "n_a").collect()] == [1, 1, 0]
 
 
+def test_few_blocks_are_held_at_once(docs, tokenizers, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100)
+    rows = [(k, f"some words of text {k} " * 10) for k in range(60)]
+    token_alignment._write_blocks(docs(rows).coalesce(1), *tokenizers, str(tmp_path / "blocks"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "blocks").glob("*.parquet")]
+    sizes = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+    assert sum(sizes) > 2 * token_alignment.BLOCKS_HELD >= 2 * max(sizes)
+
+
 def test_digests_are_those_of_the_groups(docs, tokenizers):
     rows = {r["doc_id"]: r for r in jobs.alignment_digests(docs([(1, "one two"), (2, None)]), *tokenizers).collect()}
     groups = token_alignment.aligned(docs([(1, "one two")]), *tokenizers).documents.first()["groups"]
