@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adyield.llm import decontaminate, jaccard_join, mixing, resampling, sharding
 from adyield.llm.jobs import MIX_WEIGHTS, SHARDS
+from adyield.llm.tables import settled
 from adyield.llm.token_files import scratch_path
 from adyield.sources.tables import read_table
 
@@ -25,6 +26,12 @@ def _by_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("doc_id", F.col("_key")).drop("_key")
 
 
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose keys were not found; a short list goes to them, so that no text is moved."""
+    keys = settled(found.select(F.col("doc_id").alias("_key")).distinct())
+    return keyed.join(decontaminate.sent_if_small(keys, jaccard_join.MOST_SENT), "_key", "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that don't read like those labelled good; without labels all stay.
 
@@ -40,14 +47,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keeps the document with the smallest id of each group of near copies."""
     keyed = _keyed(docs)
     copies = jaccard_join.similar_documents(_by_key(keyed)).where("doc_id <> component_id")
-    return keyed.join(copies.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    return _without(keyed, copies).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
     keyed = _keyed(docs)
     leaks = decontaminate.overlaps(_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    return _without(keyed, leaks).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

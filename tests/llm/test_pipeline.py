@@ -46,6 +46,15 @@ def test_stages_decide_for_documents_with_and_without_ids(spark, folder):
     assert len(shards) == len(everything) and {r["shard"] for r in shards} == set(range(24))
 
 
+def test_dropping_a_few_documents_moves_no_texts(spark, folder, capsys):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near duplicates", "decontamination"):
+        stages[name](spark, docs, folder).explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_whole_pipeline(spark, folder):
     out = corpus_pipeline.run(spark, folder).collect()
     assert out and 60 not in {r["doc_id"] for r in out} and 51 not in {r["doc_id"] for r in out}
