@@ -108,6 +108,30 @@ def test_documents_align_as_whole_texts(spark, docs, tokenizers, monkeypatch):
     assert [r["n_a"] for r in aligned([(None, "one"), (None, "one"), (1, None)]).orderBy("doc_id", "n_a").collect()] == [1, 1, 0]
 
 
+def test_tokens_of_short_pieces_are_kept(tokenizers, monkeypatch):
+    pair, encoded = token_alignment.TokenizerPair(*tokenizers), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, pair._a = pair._a, Counted()
+    texts = token_alignment.pa.array(["word, word; don't word!", "another word", "x" * 100])
+    pieces = token_alignment._pieces(texts, pair.splits)[0].dictionary.to_pylist()
+    assert pieces == [b" word", b",", b";", b" don't", b"!", b" another", b" " + b"x" * 100]
+    first = [[part.tolist() for part in found] for found in pair.encode(pieces)]
+    encoded.clear()
+    assert [[part.tolist() for part in found] for found in pair.encode(pieces)] == first
+    assert encoded == [" " + "x" * 100]
+    # Beyond the limit, only pieces of the latest block stay.
+    monkeypatch.setattr(token_alignment, "KNOWN_PIECES", 6)
+    pair.encode([b" new", b" word"])
+    encoded.clear()
+    pair.encode([b" new", b" word", b","])
+    assert encoded == [","]
+
+
 def test_few_blocks_are_held_at_once(docs, tokenizers, monkeypatch, tmp_path):
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100)
     rows = [(k, f"some words of text {k} " * 10) for k in range(60)]
